@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import stock
+from shelfwise.plans import aging, daily, insights, stock
 from shelfwise.sources.tables import Tables
 
 
@@ -73,3 +73,98 @@ def low_stock_alert_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def low_stock_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Low-stock rows with every supplier able to restock them."""
     return stock.low_stock_suppliers(_t(spark, source_dir))
+
+
+# --- marts and dashboard measures -------------------------------------------
+
+def inventory_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aging mart: summed reading quantity per product and age band, as of 2024-07-01."""
+    return aging.inventory_aging(_t(spark, source_dir))
+
+def daily_inventory_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart with its original reading x same-day-sale inflation."""
+    return daily.daily_inventory_sales(_t(spark, source_dir))
+
+def daily_inventory_sales_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily stock and sales per warehouse, product and day, each row counted once."""
+    return daily.daily_inventory_sales(_t(spark, source_dir), fanout=False)
+
+def same_day_reading_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reading paired with each same-day sale of its product and warehouse."""
+    return daily.same_day_reading_sales(_t(spark, source_dir))
+
+def daily_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups where the daily mart's pairing multiplies its measures."""
+    return daily.daily_fanout_audit(_t(spark, source_dir))
+
+def stock_valuation_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock per warehouse at cost and selling price."""
+    return insights.stock_valuation_by_warehouse(_t(spark, source_dir))
+
+def stock_valuation_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock per category at cost and selling price."""
+    return insights.stock_valuation_by_category(_t(spark, source_dir))
+
+def stock_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stock summed per warehouse location."""
+    return insights.stock_by_location(_t(spark, source_dir))
+
+def product_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on hand, stocked warehouses and availability status per product."""
+    return insights.product_availability(_t(spark, source_dir))
+
+def days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of stock left at the last 30 days' sales rate, with a reorder flag."""
+    return insights.days_of_cover(_t(spark, source_dir))
+
+def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ABC classes of products by cumulative revenue share."""
+    return insights.abc_classification(_t(spark, source_dir))
+
+def product_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fast, medium, slow and non-moving products over the last 30 days."""
+    return insights.product_movement(_t(spark, source_dir))
+
+def daily_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per sale day with the day-on-day change."""
+    return insights.daily_sales_trend(_t(spark, source_dir))
+
+def weekly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per Monday-start week with the change."""
+    return insights.weekly_sales_trend(_t(spark, source_dir))
+
+def sale_entry_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days between sale date and load day."""
+    return insights.sale_entry_lag(_t(spark, source_dir))
+
+def top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by units."""
+    return insights.top_products_overall(_t(spark, source_dir))
+
+def top_products_per_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by units in each warehouse."""
+    return insights.top_products_per_warehouse(_t(spark, source_dir))
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products by units in each category."""
+    return insights.top_products_per_category(_t(spark, source_dir))
+
+def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and share per category with a grand-total row."""
+    return insights.revenue_by_category(_t(spark, source_dir))
+
+def revenue_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and share per warehouse with a grand-total row."""
+    return insights.revenue_by_warehouse(_t(spark, source_dir))
+
+def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, revenue, stock, low-stock pairs and revenue rank per warehouse."""
+    return insights.warehouse_performance(_t(spark, source_dir))
+
+def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units, revenue, cost of goods and margin per product."""
+    return insights.product_sales_summary(_t(spark, source_dir))
+
+def supplier_dependency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products per supplier and how many have no other supplier."""
+    return insights.supplier_dependency(_t(spark, source_dir))
