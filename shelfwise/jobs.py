@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import aging, daily, insights, stock
+from shelfwise.plans import aging, daily, history, insights, quality, sketches, stock
 from shelfwise.sources.tables import Tables
 
 
@@ -168,3 +168,70 @@ def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def supplier_dependency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products per supplier and how many have no other supplier."""
     return insights.supplier_dependency(_t(spark, source_dir))
+
+
+# --- data quality, history and approximate statistics ----------------------
+
+def sales_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales breaking the sales table's rules, with every reason."""
+    return quality.sales_rule_violations(_t(spark, source_dir))
+
+def revenue_recompute_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales whose stored revenue differs from units x unit price."""
+    return quality.revenue_recompute_check(_t(spark, source_dir))
+
+def sales_pricing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale priced from the catalogue, falling back only for unknown products."""
+    return quality.sales_pricing(_t(spark, source_dir))
+
+def deduplicated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales table with each sale_id stored once."""
+    return quality.deduplicated_sales(_t(spark, source_dir))
+
+def duplicate_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact ids stored more than once, with copy counts and agreement."""
+    return quality.duplicate_fact_rows(_t(spark, source_dir))
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-key values pointing at no parent row."""
+    return quality.orphan_references(_t(spark, source_dir))
+
+def unattached_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales the stock mart cannot show, per product and warehouse."""
+    return quality.unattached_sales(_t(spark, source_dir))
+
+def stock_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest reading per pair at or before 2024-04-01 00:00 UTC."""
+    return history.stock_as_of(_t(spark, source_dir))
+
+def daily_closing_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day stock per pair for every day with a reading."""
+    return history.daily_closing_stock(_t(spark, source_dir))
+
+def reading_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change between consecutive readings of each pair."""
+    return history.reading_changes(_t(spark, source_dir))
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings loaded after a newer reading had arrived."""
+    return history.late_arrivals(_t(spark, source_dir))
+
+def latest_reading_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs whose newest timestamp is shared, and the reading chosen."""
+    return history.latest_reading_ties(_t(spark, source_dir))
+
+def approx_warehouses_per_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct warehouses per product."""
+    return sketches.approx_warehouses_per_product(_t(spark, source_dir))
+
+def units_sold_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of units per sale per product."""
+    return sketches.units_sold_quantiles(_t(spark, source_dir))
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least 1% of all sale rows."""
+    return sketches.approx_top_sellers(_t(spark, source_dir))
+
+def supplier_link_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Components of products and suppliers tied by supply links."""
+    return sketches.supplier_link_components(_t(spark, source_dir))
