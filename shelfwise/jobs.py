@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import aging, daily, history, insights, quality, sketches, stock
+from shelfwise.plans import aging, catalog, daily, history, insights, quality, sketches, stock
 from shelfwise.sources.tables import Tables
 
 
@@ -235,3 +235,30 @@ def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 def supplier_link_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of products and suppliers tied by supply links."""
     return sketches.supplier_link_components(_t(spark, source_dir))
+
+
+# --- catalog ----------------------------------------------------------------
+
+def catalog_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One raw record per element of each successful catalog response."""
+    return catalog.catalog_records(_t(spark, source_dir))
+
+def catalog_records_with_fallback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per response, its records and count, or fixed fallback records."""
+    return catalog.catalog_records_with_fallback(_t(spark, source_dir))
+
+def normalize_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog records as product rows: name, SKU, category, price and cost."""
+    return catalog.normalize_catalog(_t(spark, source_dir))
+
+def catalog_record_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog records that cannot become products, with every reason."""
+    return catalog.catalog_record_violations(_t(spark, source_dir))
+
+def catalog_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names that would map to more than one SKU."""
+    return catalog.catalog_name_conflicts(_t(spark, source_dir))
+
+def catalog_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per SKU, catalog price movement against the stored price."""
+    return catalog.catalog_price_drift(_t(spark, source_dir))
