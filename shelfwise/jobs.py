@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import aging, catalog, daily, history, insights, quality, sketches, stock
+from shelfwise.plans import aging, alerts, catalog, contacts, daily, history, insights, quality, sketches, stock
 from shelfwise.sources.tables import Tables
 
 
@@ -262,3 +262,30 @@ def catalog_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per SKU, catalog price movement against the stored price."""
     return catalog.catalog_price_drift(_t(spark, source_dir))
+
+
+# --- contacts and alerts ----------------------------------------------------
+
+def manager_signup_admission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admit sign-ups unless their e-mail or phone is taken for that role."""
+    return contacts.manager_signup_admission(_t(spark, source_dir))
+
+def alert_recipient_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resolve alert requests to manager name and e-mail."""
+    return contacts.alert_recipient_lookup(_t(spark, source_dir))
+
+def contact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail addresses registered more than once among managers."""
+    return contacts.contact_duplicates(_t(spark, source_dir))
+
+def manager_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-ups breaking the contact table's required-field rules."""
+    return contacts.manager_rule_violations(_t(spark, source_dir))
+
+def low_stock_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Low-stock items with a JSON record each, for the alert feed."""
+    return alerts.low_stock_json_feed(_t(spark, source_dir))
+
+def low_stock_email_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One low-stock e-mail per qualifying inventory-manager request."""
+    return alerts.low_stock_email_digest(_t(spark, source_dir))
