@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import aging, alerts, catalog, contacts, daily, history, insights, quality, sketches, stock
+from shelfwise.plans import (aging, alerts, catalog, catalog_load, contacts, daily, history, ingest, insights, quality,
+                             sketches, stock)
+from shelfwise.session import work_dir
 from shelfwise.sources.tables import Tables
 
 
@@ -289,3 +291,27 @@ def low_stock_json_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 def low_stock_email_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One low-stock e-mail per qualifying inventory-manager request."""
     return alerts.low_stock_email_digest(_t(spark, source_dir))
+
+
+# --- loads and publishing -----------------------------------------------------
+
+def catalog_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products an insert-if-absent catalog load adds: first SKU wins,
+    conflicting responses rejected, ids after the highest stored one."""
+    return catalog_load.catalog_product_load(_t(spark, source_dir))
+
+
+def batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per minute load of readings and sales: counts, failed rules, accepted."""
+    return ingest.batch_ingest(_t(spark, source_dir))
+
+
+def partitioned_table_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales table read in eight parallel id slices."""
+    return ingest.partitioned_table_read(_t(spark, source_dir))
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recompute and replace the four marts (written to a new folder under the
+    session's checkpoint folder); returns each mart's written row count."""
+    return ingest.publish_marts(_t(spark, source_dir), work_dir(spark, "marts"))
