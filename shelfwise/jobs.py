@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.plans import (aging, alerts, catalog, catalog_load, contacts, daily, history, ingest, insights, quality,
                              sketches, stock)
 from shelfwise.session import work_dir
+from shelfwise.streaming import loads as stream_loads
+from shelfwise.streaming import stock as stream_stock
+from shelfwise.streaming.common import run_to_end
 from shelfwise.sources.tables import Tables
 
 
@@ -315,3 +318,52 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute and replace the four marts (written to a new folder under the
     session's checkpoint folder); returns each mart's written row count."""
     return ingest.publish_marts(_t(spark, source_dir), work_dir(spark, "marts"))
+
+
+# --- streams (run over everything available now, then read what was published) ---
+
+def stream_current_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest reading per pair, kept up to date as readings stream in."""
+    out = work_dir(spark, "stream-current-stock")
+    run_to_end(stream_stock.start_current_stock(spark, source_dir, f"{out}/published", f"{out}/checkpoint"))
+    return stream_stock.published_current_stock(spark, f"{out}/published")
+
+
+def stream_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running all-time units and revenue per pair, each sale counted once."""
+    out = work_dir(spark, "stream-sales-totals")
+    run_to_end(stream_stock.start_sales_totals(spark, source_dir, f"{out}/published", f"{out}/checkpoint"))
+    return stream_stock.published_sales_totals(spark, f"{out}/published")
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per sale date, kept open for late sales."""
+    out = work_dir(spark, "stream-daily-sales")
+    run_to_end(stream_stock.start_daily_sales(spark, source_dir, f"{out}/published", f"{out}/checkpoint"))
+    return stream_stock.published_daily_sales(spark, f"{out}/published")
+
+
+def stream_low_stock_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert per arriving reading that becomes its pair's newest at or under 50."""
+    out = work_dir(spark, "stream-low-stock-alerts")
+    run_to_end(stream_stock.start_low_stock_alerts(_t(spark, source_dir), source_dir, f"{out}/published",
+                                                   f"{out}/checkpoint"))
+    return stream_stock.published_alerts(spark, f"{out}/published")
+
+
+def stream_catalog_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New catalog products loaded continuously as responses land."""
+    out = work_dir(spark, "stream-catalog-load")
+    run_to_end(stream_loads.start_catalog_load(_t(spark, source_dir), source_dir, f"{out}/published",
+                                               f"{out}/checkpoint", f"{out}/rejected"))
+    return stream_loads.published_catalog_products(spark, f"{out}/published")
+
+
+def stream_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minute loads validated and loaded as they land; per-load judgements."""
+    out = work_dir(spark, "stream-batch-ingest")
+    t = _t(spark, source_dir)
+    run_to_end(stream_loads.start_fact_loads(t, source_dir, f"{out}/tables", f"{out}/checkpoint",
+                                             trigger={"availableNow": True}))
+    stream_loads.finish_fact_loads(t, f"{out}/tables")
+    return stream_loads.published_load_summary(spark, f"{out}/tables")
