@@ -304,6 +304,16 @@ def catalog_product_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog_load.catalog_product_load(_t(spark, source_dir))
 
 
+def catalog_rejected_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog responses the load rejects, with the conflicting product names."""
+    return catalog_load.catalog_rejected_responses(_t(spark, source_dir))
+
+
+def unqualified_alert_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert requests that get no digest, and why."""
+    return alerts.unqualified_requests(_t(spark, source_dir))
+
+
 def batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per minute load of readings and sales: counts, failed rules, accepted."""
     return ingest.batch_ingest(_t(spark, source_dir))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_date, week_start
+from shelfwise.functions.dates import as_date, utc_date, week_start
 from shelfwise.operators.ordering import ntile_of, rank_with_prefix
 from shelfwise.plans.stock import LOW_STOCK_THRESHOLD, latest_readings
 from shelfwise.sources.tables import Tables
@@ -195,8 +195,6 @@ def weekly_sales_trend(t: Tables) -> DataFrame:
 
 def sale_entry_lag(t: Tables) -> DataFrame:
     """How many days after their sale date sales were loaded."""
-    from shelfwise.functions.dates import utc_date
-
     s = t.sales("sale_date", "units_sold", "created_at").filter(F.col("sale_date").isNotNull())
     g = s.groupBy(F.datediff(utc_date("created_at"), F.col("sale_date")).cast("int").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("units_sold").cast("bigint").alias("units"))

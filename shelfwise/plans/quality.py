@@ -9,9 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import utc_date
 from shelfwise.functions.money import MONEY_TYPE, fits_money, line_amount
 from shelfwise.operators.dedup import one_per_id
 from shelfwise.operators.rules import orphan_rows, rule_violations, stored_copies
+from shelfwise.sources.sinks import LOAD_DAY
 from shelfwise.sources.tables import Tables
 
 
@@ -60,6 +62,13 @@ def deduplicated_sales(t: Tables) -> DataFrame:
     return one_per_id(t.product_sales, "sale_id")
 
 
+def write_deduplicated_sales(t: Tables, target: str) -> None:
+    """Replace the table at ``target`` with the sales, each sale_id once,
+    laid out by load day."""
+    (deduplicated_sales(t).withColumn(LOAD_DAY, utc_date("created_at"))
+     .write.mode("overwrite").partitionBy(LOAD_DAY).parquet(target))
+
+
 def duplicate_fact_rows(t: Tables) -> DataFrame:
     """Fact ids stored more than once, with copy counts and whether they agree."""
     inv = stored_copies(t.inventory, "inventory_id").select(

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import utc_date
 from shelfwise.operators.latest import latest_per_key
 from shelfwise.sources.tables import Tables
 
@@ -108,8 +109,6 @@ def stocked_products_listing(t: Tables) -> DataFrame:
 
 def enriched_readings(t: Tables) -> DataFrame:
     """Every reading with product, warehouse and location attributes."""
-    from shelfwise.functions.dates import utc_date
-
     readings = t.readings("product_id", "warehouse_id", "quantity", "created_at")
     products = t.products.select("product_id", "product_name", "category", "sku")
     wh = t.warehouse.select("warehouse_id", "warehouse_name", "location_id")
@@ -165,6 +164,11 @@ def low_stock_alert_table(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> Da
         "location_name")
 
 
+def write_low_stock_alerts(t: Tables, target: str, threshold: int = LOW_STOCK_THRESHOLD) -> None:
+    """Replace the low_stock_alerts table at ``target``."""
+    low_stock_alert_table(t, threshold).write.mode("overwrite").parquet(target)
+
+
 def low_stock_suppliers(t: Tables, threshold: int = LOW_STOCK_THRESHOLD,
                         low: DataFrame | None = None) -> DataFrame:
     """Each low-stock row with every supplier linked to its product (or one

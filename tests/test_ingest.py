@@ -55,3 +55,14 @@ def test_publish_marts_counts_and_rerun(spark, sf_small, scratch):
     assert again == first
     written = spark.read.parquet(f"{scratch}/current_stock")
     assert written.exceptAll(stock.current_stock(t)).count() == 0
+
+
+def test_writers_round_trip(spark, odd_dir, scratch):
+    from shelfwise.plans import quality
+    t = Tables(spark, odd_dir)
+    quality.write_deduplicated_sales(t, f"{scratch}/sales")
+    back = spark.read.parquet(f"{scratch}/sales").drop("load_date")
+    assert back.select(*t.product_sales.columns).exceptAll(quality.deduplicated_sales(t)).count() == 0
+    assert back.count() == t.product_sales.select("sale_id").distinct().count()
+    stock.write_low_stock_alerts(t, f"{scratch}/alerts")
+    assert spark.read.parquet(f"{scratch}/alerts").count() == stock.low_stock_alert_table(t).count()
