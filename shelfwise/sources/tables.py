@@ -26,10 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """The retail tables under one folder, read on first use."""
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
+                 unique_facts: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._unique: dict[str, DataFrame] = dict(unique_facts or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -41,16 +43,31 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
+    def _unique_rows(self, name: str, columns: tuple[str, ...]) -> DataFrame:
+        id_col = schemas.FACT_IDS[name]
+        if name in self._unique:
+            frame = self._unique[name]
+            return frame.select(id_col, *[c for c in columns if c != id_col]) if columns else frame
+        return one_per_id(self.table(name), id_col, columns)
+
     def readings(self, *columns: str) -> DataFrame:
         """Stock readings, one row per inventory_id (copies collapsed)."""
-        return one_per_id(self.table("inventory"), "inventory_id", columns)
+        return self._unique_rows("inventory", columns)
 
     def sales(self, *columns: str) -> DataFrame:
         """Sales, one row per sale_id (copies collapsed)."""
-        return one_per_id(self.table("product_sales"), "sale_id", columns)
+        return self._unique_rows("product_sales", columns)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy of this bundle with some tables replaced, e.g. by a snapshot."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        return Tables(self.spark, self.root, merged, self._unique)
+
+    def with_unique_facts(self, **frames: DataFrame) -> "Tables":
+        """A copy whose ``readings()``/``sales()`` come from frames already
+        holding one row per id (``inventory=...``, ``product_sales=...``), so
+        several jobs share one de-duplicating shuffle."""
+        unique = dict(self._unique)
+        unique.update(frames)
+        return Tables(self.spark, self.root, self._frames, unique)
