@@ -217,6 +217,11 @@ def reading_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change between consecutive readings of each pair."""
     return history.reading_changes(_t(spark, source_dir))
 
+def stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pair: days read and days whose closing stock was zero or below."""
+    return history.stockout_days(_t(spark, source_dir))
+
+
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings loaded after a newer reading had arrived."""
     return history.late_arrivals(_t(spark, source_dir))
@@ -370,7 +375,7 @@ def stream_catalog_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minute loads validated and loaded as they land; per-load judgements."""
+    """Minute loads validated and loaded as they land; the verdict per load."""
     out = work_dir(spark, "stream-batch-ingest")
     t = _t(spark, source_dir)
     run_to_end(stream_loads.start_fact_loads(t, source_dir, f"{out}/tables", f"{out}/checkpoint",

@@ -35,6 +35,20 @@ def daily_closing_stock(t: Tables) -> DataFrame:
                     F.col("_last.inventory_id").alias("closing_inventory_id"), "readings_that_day")
 
 
+def stockout_days(t: Tables) -> DataFrame:
+    """Per pair with readings: days read, days whose closing stock was zero
+    or below (a NULL closing quantity is not a stock-out), and the first and
+    last such day."""
+    closing = daily_closing_stock(t)
+    out = F.col("closing_quantity") <= 0
+    g = closing.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reading_days"),
+        F.count(F.when(out, 1)).cast("bigint").alias("stockout_days"),
+        F.min(F.when(out, F.col("day"))).alias("first_stockout_day"),
+        F.max(F.when(out, F.col("day"))).alias("last_stockout_day"))
+    return g
+
+
 def reading_changes(t: Tables) -> DataFrame:
     """Change between consecutive readings of each pair (by time, then id).
 
@@ -140,3 +154,12 @@ SELECT product_id, warehouse_id, max(created_at) AS latest_created_at, count(*)
        min(quantity) AS min_quantity, max(quantity) AS max_quantity
 FROM tied GROUP BY product_id, warehouse_id HAVING count(*) >= 2
 """
+
+STOCKOUT_DAYS_SQL = f"""
+WITH c AS ({DAILY_CLOSING_STOCK_SQL})
+SELECT product_id, warehouse_id, count(*) AS reading_days,
+       count(*) FILTER (WHERE closing_quantity <= 0) AS stockout_days,
+       min(day) FILTER (WHERE closing_quantity <= 0) AS first_stockout_day,
+       max(day) FILTER (WHERE closing_quantity <= 0) AS last_stockout_day
+FROM c GROUP BY product_id, warehouse_id
+"""

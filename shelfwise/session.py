@@ -12,8 +12,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test run,
-    a fresh local folder is created and registered.
+    checkpoint directory). Only when neither is set and Spark runs in local
+    mode, as in a test, a fresh local folder is created and registered; on a
+    cluster a local folder would not survive a lost executor, so an unset
+    setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

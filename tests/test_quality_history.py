@@ -16,6 +16,7 @@ CASES = [
     (history.daily_closing_stock, history.DAILY_CLOSING_STOCK_SQL),
     (history.reading_changes, history.READING_CHANGES_SQL),
     (history.late_arrivals, history.LATE_ARRIVALS_SQL),
+    (history.stockout_days, history.STOCKOUT_DAYS_SQL),
     (history.latest_reading_ties, history.LATEST_READING_TIES_SQL),
 ]
 
