@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,34 @@ def test_writers_round_trip(spark, odd_dir, scratch):
     assert back.count() == t.product_sales.select("sale_id").distinct().count()
     stock.write_low_stock_alerts(t, f"{scratch}/alerts")
     assert spark.read.parquet(f"{scratch}/alerts").count() == stock.low_stock_alert_table(t).count()
+
+
+def _bundle(spark, root):
+    from shelfwise import schemas
+    return Tables(spark, root, {n: spark.read.schema(s).parquet(f"{root}/{n}") for n, s in schemas.TABLES.items()
+                                if os.path.exists(f"{root}/{n}")})
+
+
+def test_ingest_batch_writes_parents_first_and_only_when_valid(spark, sf_small, scratch):
+    import datetime as dt
+    from shelfwise import schemas
+    from shelfwise.sources.sinks import reset_tables
+
+    reset_tables(spark, scratch, names=tuple(schemas.TABLES))
+    stored = _bundle(spark, scratch)
+    landed = Tables(spark, sf_small)
+    ts = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    report = {r.check: r.failures for r in ingest.ingest_batch(stored, landed, scratch, ts).collect()}
+    # the landed facts include readings of unknown products, so the whole batch is refused
+    assert report["fact_rules"] > 0
+    assert spark.read.parquet(f"{scratch}/inventory").count() == 0
+    clean = landed.with_tables(inventory=landed.inventory.limit(0), product_sales=landed.product_sales.limit(0),
+                               product_suppliers=landed.product_suppliers.limit(0))
+    report = {r.check: r.failures for r in ingest.ingest_batch(stored, clean, scratch, ts).collect()}
+    assert set(report.values()) == {0}
+    after = _bundle(spark, scratch)
+    assert after.warehouse.count() == landed.warehouse.count()
+    assert after.warehouse_locations.count() == landed.warehouse_locations.select("location_name").dropna().distinct().count()
+    assert after.products.count() > 0
+    again = {r.check: r.failures for r in ingest.ingest_batch(after, clean, scratch, ts).collect()}
+    assert again["warehouse_name_taken"] > 0
