@@ -49,7 +49,8 @@ def sales_totals_by_pair(t: Tables) -> DataFrame:
         F.sum("total_revenue").cast("decimal(20,2)").alias("total_revenue"))
 
 
-def _located_warehouses(t: Tables) -> DataFrame:
+def located_warehouses(t: Tables) -> DataFrame:
+    """Warehouses with the name of their location (NULL when it has none)."""
     wh = t.warehouse.select("warehouse_id", "warehouse_name", "warehouse_address", "location_id")
     loc = t.warehouse_locations.select("location_id", "location_name")
     return wh.join(loc, "location_id", "left")
@@ -59,7 +60,7 @@ def stock_by_pair(t: Tables) -> DataFrame:
     """Latest reading per pair with its matched warehouse, location and the
     pair's sales totals (joined through the matched warehouse id)."""
     latest = latest_readings(t).withColumnRenamed("warehouse_id", "reading_warehouse_id")
-    wh = _located_warehouses(t)
+    wh = located_warehouses(t)
     totals = sales_totals_by_pair(t).withColumnRenamed("warehouse_id", "sales_warehouse_id")
     stock = latest.join(wh, latest.reading_warehouse_id == wh.warehouse_id, "left")
     stock = stock.join(
@@ -155,7 +156,7 @@ def low_stock_alert_table(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> Da
     under the threshold, with product, threshold and warehouse location."""
     latest = at_or_below(latest_readings(t), threshold)
     products = t.products.select("product_id", "product_name")
-    wh = _located_warehouses(t).select("warehouse_id", "warehouse_name", "location_name")
+    wh = located_warehouses(t).select("warehouse_id", "warehouse_name", "location_name")
     joined = (latest.join(products, "product_id", "inner")
               .join(wh, latest.warehouse_id == wh.warehouse_id, "left"))
     return joined.select(
@@ -270,3 +271,12 @@ FROM ({LOW_STOCK_SQL}) ls
 LEFT JOIN product_suppliers ps ON ps.product_id = ls.product_id
 LEFT JOIN suppliers s ON s.supplier_id = ps.supplier_id
 """
+
+CURRENT_STOCK_PREVIEW_SQL = f"""
+WITH cs AS ({CURRENT_STOCK_SQL}),
+o AS (SELECT *, row_number() OVER (ORDER BY product_id NULLS FIRST, warehouse_id NULLS FIRST,
+                                   inventory_created_at NULLS FIRST, quantity NULLS FIRST) AS position FROM cs)
+SELECT CAST(position AS INTEGER) AS position, product_id, product_name, warehouse_id, warehouse_name, location_name,
+       quantity, total_units_sold, inventory_created_at
+FROM o WHERE position <= 20
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.plans.stock import (LATEST_READINGS_SQL, LOW_STOCK_THRESHOLD, PAIR, READING_ORDER,
-                                   SALES_TOTALS_BY_PAIR_SQL)
+                                   SALES_TOTALS_BY_PAIR_SQL, located_warehouses)
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming.common import batch_log_writer, newest_per_key, read_log, start, stream_table
 
@@ -140,12 +140,11 @@ def alert_candidates(readings: DataFrame, products: DataFrame, threshold: int =
 
 
 def _alert_sink(t: Tables, target: str, threshold: int):
-    from shelfwise.plans.stock import _located_warehouses
     write = batch_log_writer(target)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         products = t.products.select("product_id", "product_name")
-        wh = _located_warehouses(t).select("warehouse_id", "warehouse_name", "location_name")
+        wh = located_warehouses(t).select("warehouse_id", "warehouse_name", "location_name")
         rows = df.join(products, "product_id", "left").join(
             wh.withColumnRenamed("warehouse_id", "wid"), df.warehouse_id == F.col("wid"), "left")
         write(rows.select("inventory_id", "product_id", "product_name", "quantity",

@@ -15,6 +15,7 @@ CASES = [
     (stock.stocked_locations, stock.STOCKED_LOCATIONS_SQL),
     (stock.low_stock_alert_table, stock.LOW_STOCK_ALERT_TABLE_SQL),
     (stock.low_stock_suppliers, stock.LOW_STOCK_SUPPLIERS_SQL),
+    (stock.current_stock_preview, stock.CURRENT_STOCK_PREVIEW_SQL),
 ]
 
 
