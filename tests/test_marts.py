@@ -20,7 +20,18 @@ def test_marts_match_reference_sql(spark, request, which, name, job, sql):
     assert_matches_sql(job(Tables(spark, source)), source, sql)
 
 
-def test_daily_mart_has_no_python_or_cartesian_steps(spark, sf_small):
-    df = daily.daily_inventory_sales(Tables(spark, sf_small))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
+
+
+@pytest.mark.parametrize("mart", ["current_stock", "low_stock", "inventory_aging", "daily_inventory_sales"])
+def test_mart_plans_stay_distributed_and_in_the_jvm(spark, sf_small, capsys, mart):
+    from shelfwise.plans import stock
+    t = Tables(spark, sf_small)
+    build = {"current_stock": stock.current_stock, "low_stock": stock.low_stock,
+             "inventory_aging": aging.inventory_aging, "daily_inventory_sales": daily.daily_inventory_sales}[mart]
+    df = build(t)
+    df.write.format("noop").mode("overwrite").save()
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    assert not [word for word in FORBIDDEN if word in plan]
+    assert "ReadSchema" in plan
