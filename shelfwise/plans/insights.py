@@ -104,9 +104,9 @@ def days_of_cover(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     end = as_date(as_of)
     start = F.date_sub(end, days)
     stock = _latest_known(t).filter(F.col("warehouse_id").isNotNull())
-    sales = t.sales("product_id", "warehouse_id", "sale_date", "units_sold").filter(
-        (F.col("sale_date") >= start) & (F.col("sale_date") < end)
-        & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
+    sales = t.sales("product_id", "warehouse_id", "units_sold",
+                    where=(F.col("sale_date") >= start) & (F.col("sale_date") < end)
+                    & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
     recent = sales.groupBy("product_id", "warehouse_id").agg(F.sum("units_sold").alias("units"))
     j = stock.join(recent, ["product_id", "warehouse_id"], "left")
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
@@ -142,8 +142,8 @@ def product_movement(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFram
     """Fast, medium and slow thirds of the products that sold in the last
     ``days`` days (by units, ties by id), and non-moving for the rest."""
     end = as_date(as_of)
-    s = t.sales("product_id", "sale_date", "units_sold").filter(
-        (F.col("sale_date") >= F.date_sub(end, days)) & (F.col("sale_date") < end))
+    s = t.sales("product_id", "units_sold",
+                where=(F.col("sale_date") >= F.date_sub(end, days)) & (F.col("sale_date") < end))
     units = s.groupBy("product_id").agg(F.sum("units_sold").alias("u"))
     p = t.products.select("product_id").join(units, "product_id", "left").select(
         "product_id", F.coalesce("u", F.lit(0)).cast("bigint").alias("units_30d"))
@@ -161,7 +161,7 @@ def product_movement(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFram
 # --- trends -----------------------------------------------------------------
 
 def _trend(t: Tables, period_col: F.Column, name: str, step_days: int) -> DataFrame:
-    s = t.sales("sale_date", "units_sold", "total_revenue").filter(F.col("sale_date").isNotNull())
+    s = t.sales("sale_date", "units_sold", "total_revenue", where=F.col("sale_date").isNotNull())
     per = s.groupBy(period_col.alias(name)).agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("units_sold").alias("units"),
@@ -195,7 +195,7 @@ def weekly_sales_trend(t: Tables) -> DataFrame:
 
 def sale_entry_lag(t: Tables) -> DataFrame:
     """How many days after their sale date sales were loaded."""
-    s = t.sales("sale_date", "units_sold", "created_at").filter(F.col("sale_date").isNotNull())
+    s = t.sales("sale_date", "units_sold", "created_at", where=F.col("sale_date").isNotNull())
     g = s.groupBy(F.datediff(utc_date("created_at"), F.col("sale_date")).cast("int").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("units_sold").cast("bigint").alias("units"))
     total = g.agg(F.sum("sale_count")).scalar()

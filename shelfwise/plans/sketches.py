@@ -31,7 +31,7 @@ def approx_warehouses_per_product(t: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
 def units_sold_quantiles(t: Tables, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Exact sale count and approximate median and 90th percentile of units
     per sale, per known product."""
-    s = t.sales("product_id", "units_sold").filter(F.col("units_sold").isNotNull())
+    s = t.sales("product_id", "units_sold", where=F.col("units_sold").isNotNull())
     s = s.join(t.products.select("product_id"), "product_id", "left_semi")
     g = s.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("sale_count"),

@@ -12,7 +12,7 @@ raw table instead and save the de-duplicating shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwise import schemas
 from shelfwise.operators.dedup import one_per_id
@@ -43,20 +43,28 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
-    def _unique_rows(self, name: str, columns: tuple[str, ...]) -> DataFrame:
+    def _unique_rows(self, name: str, columns: tuple[str, ...], where: Column | None) -> DataFrame:
         id_col = schemas.FACT_IDS[name]
         if name in self._unique:
             frame = self._unique[name]
+            frame = frame.filter(where) if where is not None else frame
             return frame.select(id_col, *[c for c in columns if c != id_col]) if columns else frame
-        return one_per_id(self.table(name), id_col, columns)
-
-    def readings(self, *columns: str) -> DataFrame:
-        """Stock readings, one row per inventory_id (copies collapsed)."""
-        return self._unique_rows("inventory", columns)
-
-    def sales(self, *columns: str) -> DataFrame:
-        """Sales, one row per sale_id (copies collapsed)."""
-        return self._unique_rows("product_sales", columns)
+        raw = self.table(name)
+        if where is not None:
+            # copies are equal in every column, so filtering before collapsing
+            # them is the same; it lets the filter reach the Parquet scan
+            raw = raw.filter(where)
+        return one_per_id(raw, id_col, columns)
+
+    def readings(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Stock readings, one row per inventory_id (copies collapsed),
+        optionally only those matching ``where``."""
+        return self._unique_rows("inventory", columns, where)
+
+    def sales(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Sales, one row per sale_id (copies collapsed), optionally only
+        those matching ``where``."""
+        return self._unique_rows("product_sales", columns, where)
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A copy of this bundle with some tables replaced, e.g. by a snapshot."""
