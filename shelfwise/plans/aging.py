@@ -33,7 +33,10 @@ def inventory_aging(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The aging mart: per product and occupied band the summed quantity of
     all its readings, with product details; a never-stocked product gets one
     '90+ Days' row with a NULL total."""
-    totals = quantity_by_age(t.readings("product_id", "quantity", "created_at"), as_of)
+    # readings without a product can match no product row; dropping them
+    # before copies are collapsed lets the condition reach the scan
+    readings = t.readings("product_id", "quantity", "created_at", where=F.col("product_id").isNotNull())
+    totals = quantity_by_age(readings, as_of)
     products = t.products.select("product_id", *PRODUCT_DETAILS)
     joined = products.join(totals, "product_id", "left")
     return joined.select(
