@@ -110,10 +110,6 @@ def _alert_rule(threshold: int):
         if last_id is not None:
             pdf = pdf[pdf["inventory_id"] > last_id]
         if pdf.empty:
-            yield pd.DataFrame({"inventory_id": pd.Series([], dtype="int64"),
-                                "product_id": pd.Series([], dtype="Int64"),
-                                "warehouse_id": pd.Series([], dtype="Int64"),
-                                "quantity": pd.Series([], dtype="Int32")})
             return
         ts = pdf["_micros"].to_numpy(dtype=np.int64)
         running = np.maximum.accumulate(ts)
@@ -126,7 +122,8 @@ def _alert_rule(threshold: int):
         state.update((int(max(running[-1], newest if newest is not None else running[-1])),
                       int(pdf["inventory_id"].iloc[-1])))
         out = pdf.loc[alert, ["inventory_id", "product_id", "warehouse_id", "quantity"]]
-        yield out.astype({"inventory_id": "int64", "quantity": "Int32"})
+        if not out.empty:
+            yield out.astype({"inventory_id": "int64", "quantity": "Int32"})
     return rule
 
 
