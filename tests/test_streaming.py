@@ -81,17 +81,19 @@ def _expected_alerts(spark, source):
     return r.join(newer.select("inventory_id"), "inventory_id", "left_anti").filter("quantity <= 50")
 
 
-def test_stream_low_stock_alerts_equal_brute_force(spark, sf_small, scratch):
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_stream_low_stock_alerts_equal_brute_force(spark, request, which, scratch):
+    source = request.getfixturevalue(which)
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    paths = _land_in_parts(spark, sf_small, os.path.join(scratch, "parts"), "inventory", "inventory_id", 3)
+    paths = _land_in_parts(spark, source, os.path.join(scratch, "parts"), "inventory", "inventory_id", 3)
     _land(paths, 3, landing)
-    t = Tables(spark, sf_small)
+    t = Tables(spark, source)
     run_to_end(stream_stock.start_low_stock_alerts(t, landing, f"{scratch}/out", f"{scratch}/ck",
                                                    max_files_per_trigger=1))
     got = stream_stock.published_alerts(spark, f"{scratch}/out")
     assert got.count() == got.select("inventory_id").distinct().count()
-    expected = _expected_alerts(spark, sf_small)
+    expected = _expected_alerts(spark, source)
     assert sorted(r.inventory_id for r in got.collect()) == sorted(r.inventory_id for r in expected.collect())
 
 
