@@ -276,7 +276,7 @@ def revenue_by_warehouse(t: Tables) -> DataFrame:
 
 def warehouse_performance(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """Per warehouse: units sold, revenue, stock on hand, low-stock pairs and
-    a dense revenue rank (the warehouse dimension is small and fixed)."""
+    a dense revenue rank."""
     s = t.sales("warehouse_id", "units_sold", "total_revenue")
     sales = s.groupBy("warehouse_id").agg(F.sum("units_sold").alias("u"), F.sum("total_revenue").alias("r"))
     stock = latest_readings(t).groupBy("warehouse_id").agg(
@@ -288,7 +288,11 @@ def warehouse_performance(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> Da
                  F.coalesce("r", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
                  F.coalesce("q", F.lit(0)).cast("bigint").alias("stock_on_hand"),
                  F.coalesce("low", F.lit(0)).cast("bigint").alias("low_stock_pairs"))
-    return j.withColumn("revenue_rank", F.dense_rank().over(Window.orderBy(F.col("revenue").desc())).cast("int"))
+    # dense rank = place of the warehouse's revenue among the distinct revenues
+    levels = rank_with_prefix(j.select("revenue").distinct(), [F.col("revenue").desc()])
+    ranks = levels.select("revenue", F.col("position").cast("int").alias("revenue_rank"))
+    return j.join(ranks, "revenue", "left").select(
+        "warehouse_id", "warehouse_name", "units_sold", "revenue", "stock_on_hand", "low_stock_pairs", "revenue_rank")
 
 
 def product_sales_summary(t: Tables) -> DataFrame:
