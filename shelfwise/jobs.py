@@ -222,6 +222,11 @@ def stockout_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.stockout_days(_t(spark, source_dir))
 
 
+def stock_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory turnover per product and month: units sold over average stock."""
+    return history.stock_turnover(_t(spark, source_dir))
+
+
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings loaded after a newer reading had arrived."""
     return history.late_arrivals(_t(spark, source_dir))

@@ -163,3 +163,85 @@ SELECT product_id, warehouse_id, count(*) AS reading_days,
        max(day) FILTER (WHERE closing_quantity <= 0) AS last_stockout_day
 FROM c GROUP BY product_id, warehouse_id
 """
+
+
+def month(col) -> F.Column:
+    """First day of the calendar month of a date."""
+    return F.trunc(col, "month")
+
+
+def stock_turnover(t: Tables) -> DataFrame:
+    """Inventory turnover per known product and calendar month (UTC).
+
+    closing_stock: the sum over the product's warehouse pairs of each pair's
+    latest reading at or before the month's end (carried forward from earlier
+    months; a NULL quantity counts as unknown). opening_stock: the previous
+    month's closing stock. average_stock: the mean of opening and closing, or
+    closing alone in the product's first month. units_sold: units of its sales
+    dated in the month. turnover: units_sold / average_stock, NULL when the
+    average is not positive. One row per product and month from its first
+    reading through the last month with readings or sales.
+
+    Each pair gets one row per month from its first reading (a sequence per
+    pair, no cross join); the carry-forward is a window over one pair's months.
+    """
+    products = t.products.select("product_id")
+    r = t.readings("product_id", "warehouse_id", "quantity", "created_at", where=F.col("product_id").isNotNull())
+    r = r.join(products, "product_id", "left_semi").withColumn("month", month(utc_date("created_at")))
+    last = latest_per_key(r, [*PAIR, "month"], READING_ORDER, ["quantity"])
+    s = t.sales("product_id", "units_sold", "sale_date", where=F.col("sale_date").isNotNull())
+    s = s.join(products, "product_id", "left_semi")
+    sold = s.groupBy("product_id", month("sale_date").alias("month")).agg(F.sum("units_sold").alias("units"))
+    end = F.greatest(last.agg(F.max("month")).scalar(), sold.agg(F.max("month")).scalar())
+    pairs = last.groupBy(*PAIR).agg(F.min("month").alias("first"))
+    grid = pairs.select(*PAIR, F.explode(F.sequence("first", end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    read = last.select(*[F.col(c).alias(f"_{c}") for c in (*PAIR, "month")], F.struct("quantity").alias("_r"))
+    same = [grid[c].eqNullSafe(read[f"_{c}"]) for c in (*PAIR, "month")]
+    filled = grid.join(read, same, "left").select(*PAIR, "month", "_r")
+    carry = Window.partitionBy(*PAIR).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    filled = filled.withColumn("closing", F.last("_r", ignorenulls=True).over(carry)["quantity"])
+    closing = filled.groupBy("product_id", "month").agg(F.sum("closing").cast("bigint").alias("closing_stock"))
+    prev = closing.select("product_id", F.add_months("month", 1).alias("month"),
+                          F.col("closing_stock").alias("opening_stock"))
+    out = closing.join(prev, ["product_id", "month"], "left").join(sold, ["product_id", "month"], "left")
+    avg = F.when(F.col("opening_stock").isNull(), F.col("closing_stock").cast("double")).otherwise(
+        (F.col("opening_stock") + F.col("closing_stock")) / 2.0)
+    units = F.coalesce("units", F.lit(0)).cast("bigint")
+    return out.select("product_id", "month", "opening_stock", "closing_stock", avg.alias("average_stock"),
+                      units.alias("units_sold"),
+                      F.when(avg > 0, units / avg).alias("turnover"))
+
+
+STOCK_TURNOVER_SQL = """
+WITH r AS (SELECT DISTINCT i.* FROM inventory i JOIN products p ON p.product_id = i.product_id),
+m AS (SELECT *, CAST(date_trunc('month', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS month FROM r),
+last AS (SELECT product_id, warehouse_id, month, quantity FROM (
+           SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id, month
+                                        ORDER BY created_at DESC, inventory_id DESC) AS rn FROM m) WHERE rn = 1),
+s AS (SELECT DISTINCT ps.* FROM product_sales ps JOIN products p ON p.product_id = ps.product_id
+      WHERE ps.sale_date IS NOT NULL),
+sold AS (SELECT product_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(units_sold) AS units
+         FROM s GROUP BY 1, 2),
+bounds AS (SELECT greatest((SELECT max(month) FROM last), (SELECT max(month) FROM sold)) AS hi),
+pairs AS (SELECT product_id, warehouse_id, min(month) AS first FROM last GROUP BY 1, 2),
+grid AS (SELECT product_id, warehouse_id, CAST(unnest(generate_series(first, hi, INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM pairs, bounds),
+filled AS (SELECT g.product_id, g.warehouse_id, g.month, l.month IS NOT NULL AS has_reading, l.quantity
+           FROM grid g LEFT JOIN last l ON l.product_id = g.product_id
+            AND l.warehouse_id IS NOT DISTINCT FROM g.warehouse_id AND l.month = g.month),
+grp AS (SELECT *, count(*) FILTER (WHERE has_reading) OVER (PARTITION BY product_id, warehouse_id ORDER BY month)
+                  AS seg FROM filled),
+carried AS (SELECT product_id, warehouse_id, month,
+                   first_value(quantity) OVER (PARTITION BY product_id, warehouse_id, seg ORDER BY month) AS closing
+            FROM grp),
+closing AS (SELECT product_id, month, CAST(sum(closing) AS BIGINT) AS closing_stock FROM carried GROUP BY 1, 2),
+j AS (SELECT c.product_id, c.month, p.closing_stock AS opening_stock, c.closing_stock,
+             CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold
+      FROM closing c LEFT JOIN closing p ON p.product_id = c.product_id AND p.month = c.month - INTERVAL 1 MONTH
+      LEFT JOIN sold s ON s.product_id = c.product_id AND s.month = c.month),
+a AS (SELECT *, CASE WHEN opening_stock IS NULL THEN CAST(closing_stock AS DOUBLE)
+                     ELSE (opening_stock + closing_stock) / 2.0 END AS average_stock FROM j)
+SELECT product_id, month, opening_stock, closing_stock, average_stock, units_sold,
+       CASE WHEN average_stock > 0 THEN units_sold / average_stock END AS turnover
+FROM a
+"""

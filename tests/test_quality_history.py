@@ -17,6 +17,7 @@ CASES = [
     (history.reading_changes, history.READING_CHANGES_SQL),
     (history.late_arrivals, history.LATE_ARRIVALS_SQL),
     (history.stockout_days, history.STOCKOUT_DAYS_SQL),
+    (history.stock_turnover, history.STOCK_TURNOVER_SQL),
     (history.latest_reading_ties, history.LATEST_READING_TIES_SQL),
 ]
 
