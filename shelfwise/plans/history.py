@@ -177,10 +177,11 @@ def stock_turnover(t: Tables) -> DataFrame:
     latest reading at or before the month's end (carried forward from earlier
     months; a NULL quantity counts as unknown). opening_stock: the previous
     month's closing stock. average_stock: the mean of opening and closing, or
-    closing alone in the product's first month. units_sold: units of its sales
-    dated in the month. turnover: units_sold / average_stock, NULL when the
-    average is not positive. One row per product and month from its first
-    reading through the last month with readings or sales.
+    closing alone when the opening is unknown (the product's first month).
+    units_sold: units of its sales dated in the month. turnover: units_sold /
+    average_stock, NULL when the average is not positive. One row per product
+    and month from its first reading through the last month with readings or
+    sales.
 
     Each pair gets one row per month from its first reading (a sequence per
     pair, no cross join); the carry-forward is a window over one pair's months.
