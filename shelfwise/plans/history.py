@@ -95,7 +95,8 @@ def latest_reading_ties(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.max("inventory_id").alias("chosen_id"),
         F.max_by("quantity", "inventory_id").alias("chosen_q"),
         F.min("quantity").alias("min_q"), F.max("quantity").alias("max_q"))
-    newest = latest_per_key(per_time, PAIR, ["created_at"], ["created_at", "n", "chosen_id", "chosen_q", "min_q", "max_q"])
+    newest = latest_per_key(per_time, PAIR, ["created_at"],
+                            ["created_at", "n", "chosen_id", "chosen_q", "min_q", "max_q"])
     ties = newest.filter(F.col("n") >= 2)
     return ties.select(*PAIR, F.col("created_at").alias("latest_created_at"),
                        F.col("n").cast("bigint").alias("tied_readings"),

@@ -121,7 +121,8 @@ v AS (SELECT sale_id, list_sort(list_filter([
         CASE WHEN sale_date IS NULL THEN 'null_sale_date' END,
         CASE WHEN units_sold < 0 THEN 'negative_units' END,
         CASE WHEN unit_price < 0 THEN 'negative_price' END,
-        CASE WHEN abs(units_sold * unit_price) > {_LIMIT} THEN 'revenue_overflow' END], lambda x: x IS NOT NULL)) AS violations
+        CASE WHEN abs(units_sold * unit_price) > {_LIMIT} THEN 'revenue_overflow' END],
+        lambda x: x IS NOT NULL)) AS violations
       FROM s)
 SELECT * FROM v WHERE len(violations) > 0
 """
