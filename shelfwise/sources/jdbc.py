@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise import schemas
+from shelfwise.sources.tables import Tables
+
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               column: str | None = None, lower: int | None = None, upper: int | None = None,
@@ -64,3 +67,37 @@ def read_in_id_slices(spark: SparkSession, path: str, schema: StructType, id_col
             cond = cond | F.col(id_col).isNull()
         parts.append(spark.read.schema(schema).parquet(path).filter(cond))
     return reduce(DataFrame.unionAll, parts)
+
+
+def custom_schema(schema: StructType) -> str:
+    """Spark's JDBC ``customSchema`` text for a declared schema, so columns
+    come back with the declared types whatever the database reports."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
+def jdbc_id_bounds(spark: SparkSession, url: str, table: str, id_col: str,
+                   properties: dict[str, str] | None = None) -> tuple[int, int]:
+    """Smallest and largest ``id_col`` of a table, from one aggregate query
+    that runs in the database."""
+    query = f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table}) id_bounds"
+    row = jdbc_scan(spark, url, query, properties).first()
+    return (int(row["lo"]) if row["lo"] is not None else 0, int(row["hi"]) if row["hi"] is not None else 0)
+
+
+def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                num_partitions: int = 8, names=None) -> Tables:
+    """The retail tables read over JDBC, with declared types; the fact tables
+    are read in ``num_partitions`` id-range slices instead of one task."""
+    props = dict(properties or {})
+    frames = {}
+    for name in names or tuple(schemas.TABLES):
+        schema = schemas.TABLES[name]
+        options = {**props, "customSchema": custom_schema(schema)}
+        id_col = schemas.FACT_IDS.get(name)
+        if id_col:
+            lo, hi = jdbc_id_bounds(spark, url, name, id_col, props)
+            df = jdbc_scan(spark, url, name, options, id_col, lo, hi + 1, num_partitions)
+        else:
+            df = jdbc_scan(spark, url, name, options)
+        frames[name] = df.select(*schema.fieldNames())
+    return Tables(spark, url, frames)

@@ -99,3 +99,11 @@ def test_ingest_batch_writes_parents_first_and_only_when_valid(spark, sf_small,
     assert after.products.count() > 0
     again = {r.check: r.failures for r in ingest.ingest_batch(after, clean, scratch, ts).collect()}
     assert again["warehouse_name_taken"] > 0
+
+
+def test_jdbc_custom_schema_text():
+    from shelfwise import schemas
+    from shelfwise.sources.jdbc import custom_schema
+    text = custom_schema(schemas.PRODUCT_SALES)
+    assert text.startswith("sale_id BIGINT, product_id BIGINT") and "unit_price DECIMAL(10,2)" in text
+    assert "created_at TIMESTAMP" in text and "sale_date DATE" in text
