@@ -3,6 +3,8 @@
     python -m shelfwise list
     python -m shelfwise run current_stock --source /data/retail --output /data/marts/current_stock
     python -m shelfwise run abc_classification --source /data/retail --show 20
+    python -m shelfwise stream current_stock --landing /data/landing --target /data/out \
+        --checkpoint /data/checkpoints/current_stock --reference /data/retail
 """
 
 from __future__ import annotations
@@ -12,6 +14,11 @@ import inspect
 
 from shelfwise import jobs
 from shelfwise.session import build_session
+from shelfwise.sources.tables import Tables
+from shelfwise.streaming import loads as stream_loads
+from shelfwise.streaming import stock as stream_stock
+
+STREAMS = ("current_stock", "sales_totals", "daily_sales", "low_stock_alerts", "catalog_load", "fact_loads")
 
 
 def _jobs() -> dict:
@@ -29,6 +36,14 @@ def main(argv=None) -> None:
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    stream = sub.add_parser("stream", help="run a streaming job until stopped")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder where new Parquet files land")
+    stream.add_argument("--target", required=True, help="folder of the published output")
+    stream.add_argument("--checkpoint", required=True, help="stream checkpoint folder (shared storage)")
+    stream.add_argument("--reference", help="folder of the stored retail tables (products, warehouses, ...)")
+    stream.add_argument("--every", default="1 minute", help="trigger interval")
+    stream.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     table = _jobs()
     if args.command == "list":
@@ -36,6 +51,9 @@ def main(argv=None) -> None:
             print(f"{name:34s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
     spark = build_session(master=args.master)
+    if args.command == "stream":
+        _stream(spark, args)
+        return
     df = table[args.job](spark, args.source)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
@@ -45,5 +63,25 @@ def main(argv=None) -> None:
         df.write.format("noop").mode("overwrite").save()
 
 
+def _stream(spark, args) -> None:
+    trigger = {"processingTime": args.every}
+    t = Tables(spark, args.reference or args.landing)
+    starters = {
+        "current_stock": lambda: stream_stock.start_current_stock(spark, args.landing, args.target, args.checkpoint,
+                                                                  trigger=trigger),
+        "sales_totals": lambda: stream_stock.start_sales_totals(spark, args.landing, args.target, args.checkpoint,
+                                                                trigger=trigger),
+        "daily_sales": lambda: stream_stock.start_daily_sales(spark, args.landing, args.target, args.checkpoint,
+                                                              trigger=trigger),
+        "low_stock_alerts": lambda: stream_stock.start_low_stock_alerts(t, args.landing, args.target,
+                                                                        args.checkpoint, trigger=trigger),
+        "catalog_load": lambda: stream_loads.start_catalog_load(t, args.landing, args.target, args.checkpoint,
+                                                                trigger=trigger),
+        "fact_loads": lambda: stream_loads.start_fact_loads(t, args.landing, args.target, args.checkpoint,
+                                                            trigger=trigger),
+    }
+    starters[args.job]().awaitTermination()
+
+
 if __name__ == "__main__":
     main()
