@@ -210,6 +210,7 @@ def top_products_overall(t: Tables, k: int = TOP_K) -> DataFrame:
     per = sales_by_product(t).join(t.products.select("product_id", "product_name"), "product_id", "inner")
     order = [F.col("units").desc_nulls_last(), F.col("product_id").asc()]
     top = per.orderBy(*order).limit(k)
+    # numbering runs over the k rows the limit kept
     ranked = top.withColumn("sales_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("sales_rank", "product_id", "product_name", "units", "revenue")
 

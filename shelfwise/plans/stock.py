@@ -145,6 +145,7 @@ def current_stock_preview(t: Tables, n: int = 20, stock: DataFrame | None = None
     stock = stock if stock is not None else current_stock(t)
     order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
     top = stock.orderBy(*order).limit(n)
+    # numbering runs over the n rows the limit kept
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     return numbered.select(
         F.col("position").cast("int"), "product_id", "product_name", "warehouse_id", "warehouse_name",
