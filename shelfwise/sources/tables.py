@@ -7,7 +7,9 @@ groups its plan needs, so projections and filters reach the Parquet reader.
 The fact tables may hold exact copies of a row (a load that landed twice).
 ``readings()`` and ``sales()`` give one row per id; jobs whose result is
 insensitive to copies (a maximum, a latest row, a distinct count) read the
-raw table instead and save the de-duplicating shuffle.
+raw table instead and save the de-duplicating shuffle. Fact tables written by
+this library's loads hold each id once already: ``unique_ids=True`` says so
+and skips that shuffle everywhere.
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ class Tables:
     """The retail tables under one folder, read on first use."""
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None,
-                 unique_facts: dict[str, DataFrame] | None = None):
+                 unique_facts: dict[str, DataFrame] | None = None, unique_ids: bool = False):
         self.spark = spark
         self.root = root
+        self.unique_ids = unique_ids
         self._frames: dict[str, DataFrame] = dict(overrides or {})
         self._unique: dict[str, DataFrame] = dict(unique_facts or {})
 
@@ -54,6 +57,8 @@ class Tables:
             # copies are equal in every column, so filtering before collapsing
             # them is the same; it lets the filter reach the Parquet scan
             raw = raw.filter(where)
+        if self.unique_ids:
+            return raw.select(id_col, *[c for c in columns if c != id_col]) if columns else raw
         return one_per_id(raw, id_col, columns)
 
     def readings(self, *columns: str, where: Column | None = None) -> DataFrame:
@@ -70,7 +75,7 @@ class Tables:
         """A copy of this bundle with some tables replaced, e.g. by a snapshot."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, merged, self._unique)
+        return Tables(self.spark, self.root, merged, self._unique, self.unique_ids)
 
     def with_unique_facts(self, **frames: DataFrame) -> "Tables":
         """A copy whose ``readings()``/``sales()`` come from frames already
@@ -78,4 +83,4 @@ class Tables:
         several jobs share one de-duplicating shuffle."""
         unique = dict(self._unique)
         unique.update(frames)
-        return Tables(self.spark, self.root, self._frames, unique)
+        return Tables(self.spark, self.root, self._frames, unique, self.unique_ids)

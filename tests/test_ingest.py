@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import aging, daily, ingest, stock
 from shelfwise.sources.jdbc import slice_bounds
 from shelfwise.sources.tables import Tables
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, rows_of_spark
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -107,3 +107,17 @@ def test_jdbc_custom_schema_text():
     text = custom_schema(schemas.PRODUCT_SALES)
     assert text.startswith("sale_id BIGINT, product_id BIGINT") and "unit_price DECIMAL(10,2)" in text
     assert "created_at TIMESTAMP" in text and "sale_date DATE" in text
+
+
+def test_unique_ids_skips_collapsing_on_ingested_tables(spark, odd_dir, scratch, capsys):
+    from shelfwise.plans import insights
+    t = Tables(spark, odd_dir)
+    ingest.apply_loads(t, scratch)
+    facts = {name: spark.read.parquet(f"{scratch}/{name}").drop("load_date") for name in ("inventory", "product_sales")}
+    loaded = t.with_tables(**facts)
+    fast = Tables(spark, odd_dir, dict(facts), unique_ids=True)
+    for job in (aging.inventory_aging, daily.daily_inventory_sales, insights.product_sales_summary):
+        assert rows_of_spark(job(fast)) == rows_of_spark(job(loaded))
+    capsys.readouterr()
+    fast.sales("units_sold").explain()
+    assert "Aggregate" not in capsys.readouterr().out
