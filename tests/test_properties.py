@@ -92,3 +92,24 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         assert rows_of_spark(stock.current_stock(shuffled)) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@SETTINGS
+@given(readings, st.integers(0, 3))
+def test_reading_changes_equal_plain_lag(spark, rows, day_spread):
+    from shelfwise.plans import history
+    rows = _unique_ids(rows)
+    # minutes spread over a few days so runs cross day boundaries
+    data = [(i, p, w, q, BASE + dt.timedelta(days=(m * day_spread) % 4, minutes=m)) for i, p, w, q, m in rows]
+    schema = "inventory_id long, product_id long, warehouse_id long, quantity int, created_at timestamp"
+    t = Tables(spark, "/nonexistent", {"inventory": spark.createDataFrame(data + data[:2], schema)})
+    got = {r.inventory_id: (r.previous_inventory_id, r.previous_quantity, r.change)
+           for r in history.reading_changes(t).collect()}
+    expected = {}
+    by_pair = {}
+    for r in sorted(data, key=lambda r: (r[4], r[0])):
+        prev = by_pair.get((r[1], r[2]))
+        change = None if prev is None or prev[3] is None or r[3] is None else r[3] - prev[3]
+        expected[r[0]] = (prev[0] if prev else None, prev[3] if prev else None, change)
+        by_pair[(r[1], r[2])] = r
+    assert got == expected
