@@ -122,6 +122,11 @@ def days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of stock left at the last 30 days' sales rate, with a reorder flag."""
     return insights.days_of_cover(_t(spark, source_dir))
 
+def reorder_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units to order per reorder-flagged pair, and how many suppliers can supply it."""
+    return insights.reorder_suggestions(_t(spark, source_dir))
+
+
 def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """ABC classes of products by cumulative revenue share."""
     return insights.abc_classification(_t(spark, source_dir))

@@ -118,6 +118,22 @@ def days_of_cover(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
                     reorder.alias("reorder"))
 
 
+def reorder_suggestions(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30, review_days: int = 7) -> DataFrame:
+    """For each pair flagged by ``days_of_cover``: units to order so that
+    stock covers the product's lead time plus a review period at the recent
+    daily sales rate (never negative), and how many suppliers are linked to
+    the product."""
+    cover = days_of_cover(t, as_of, days).filter(F.col("reorder"))
+    need = F.ceil(F.col("daily_rate") * (F.col("lead_time") + F.lit(review_days)))
+    on_hand = F.greatest(F.coalesce(F.col("quantity"), F.lit(0)), F.lit(0))
+    suggested = F.greatest(need - on_hand, F.lit(0)).cast("bigint")
+    suppliers = t.product_suppliers.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    out = cover.join(suppliers, "product_id", "left")
+    return out.select("product_id", "warehouse_id", "quantity", "units_30d", "daily_rate", "lead_time",
+                      suggested.alias("suggested_units"),
+                      F.coalesce("_n", F.lit(0)).cast("bigint").alias("supplier_count"))
+
+
 # --- classes and movement ---------------------------------------------------
 
 def abc_classification(t: Tables, cuts: tuple[float, float] = (0.80, 0.95)) -> DataFrame:
@@ -536,3 +552,14 @@ SELECT s.supplier_id, s.supplier_name, CAST(coalesce(per.supplied, 0) AS BIGINT)
        CAST(coalesce(per.sole, 0) AS BIGINT) AS sole_source_products
 FROM suppliers s LEFT JOIN per ON per.supplier_id = s.supplier_id
 """
+
+REORDER_SUGGESTIONS_SQL = f"""
+WITH c AS ({DAYS_OF_COVER_SQL}),
+n AS (SELECT product_id, count(*) AS k FROM product_suppliers GROUP BY product_id)
+SELECT c.product_id, c.warehouse_id, c.quantity, c.units_30d, c.daily_rate, c.lead_time,
+       CAST(greatest(ceil(c.daily_rate * (c.lead_time + 7)) - greatest(coalesce(c.quantity, 0), 0), 0) AS BIGINT)
+         AS suggested_units,
+       CAST(coalesce(n.k, 0) AS BIGINT) AS supplier_count
+FROM c LEFT JOIN n ON n.product_id = c.product_id
+WHERE c.reorder
+"""

@@ -10,6 +10,7 @@ CASES = [
     (ins.stock_by_location, ins.STOCK_BY_LOCATION_SQL),
     (ins.product_availability, ins.PRODUCT_AVAILABILITY_SQL),
     (ins.days_of_cover, ins.DAYS_OF_COVER_SQL),
+    (ins.reorder_suggestions, ins.REORDER_SUGGESTIONS_SQL),
     (ins.abc_classification, ins.ABC_CLASSIFICATION_SQL),
     (ins.product_movement, ins.PRODUCT_MOVEMENT_SQL),
     (ins.daily_sales_trend, ins.DAILY_SALES_TREND_SQL),
