@@ -34,7 +34,7 @@ def admit_in_order(cands: DataFrame, id_col: str, position: str, scope: Sequence
     rejected when its key is blocked beforehand (the flag is true) or an
     earlier admitted candidate with the same ``scope`` values has the same
     non-NULL key; the reason is the first key, in priority order, that
-    matched. Returns (id_col, admitted, reason).
+    matched. Returns (id_col, scope columns, admitted, reason).
     """
     checkpoint_dir(cands.sparkSession)
     scope = list(scope)
@@ -80,4 +80,5 @@ def admit_in_order(cands: DataFrame, id_col: str, position: str, scope: Sequence
         rounds += 1
         if open_rows == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
-    return state.select(id_col, (F.col("_status") == ADMITTED).alias("admitted"), F.col("_reason").alias("reason"))
+    return state.select(id_col, *scope, (F.col("_status") == ADMITTED).alias("admitted"),
+                        F.col("_reason").alias("reason"))

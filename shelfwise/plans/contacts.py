@@ -70,8 +70,7 @@ def manager_signup_admission(t: Tables) -> DataFrame:
     decided = admit_in_order(ranked, "signup_id", "position", ["role"],
                              [("email_key", "_reg_email", "duplicate_email"),
                               ("phone", "_reg_phone", "duplicate_phone")])
-    return signups(t).select("signup_id", "role").join(decided, "signup_id").select(
-        "signup_id", "role", "admitted", "reason")
+    return decided.select("signup_id", "role", "admitted", "reason")
 
 
 def admitted_managers(t: Tables, decisions: DataFrame | None = None) -> DataFrame:
