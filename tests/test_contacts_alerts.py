@@ -114,3 +114,15 @@ def test_email_digest_without_low_items(spark, sf_small):
     empty = stock.low_stock(t).limit(0)
     msgs = alerts.low_stock_email_digest(t, low=empty).collect()
     assert msgs and all(m.item_count == 0 and alerts.NO_ITEMS in m.html_body for m in msgs)
+
+
+def test_append_admitted_managers(spark, sf_mid, scratch):
+    t = Tables(spark, sf_mid)
+    target = f"{scratch}/managers"
+    t.managers.write.parquet(target)
+    stored = t.with_tables(managers=spark.read.parquet(target))
+    added = contacts.append_admitted_managers(stored, target)
+    admitted = contacts.manager_signup_admission(t).filter("admitted").count()
+    after = spark.read.parquet(target)
+    assert added == admitted and after.count() == t.managers.count() + admitted
+    assert after.groupBy("role", "manager_id").count().filter("count > 1").count() == 0
