@@ -126,3 +126,15 @@ def test_append_admitted_managers(spark, sf_mid, scratch):
     after = spark.read.parquet(target)
     assert added == admitted and after.count() == t.managers.count() + admitted
     assert after.groupBy("role", "manager_id").count().filter("count > 1").count() == 0
+
+
+def test_feed_and_digest_writers_round_trip(spark, sf_small, scratch):
+    t = Tables(spark, sf_small)
+    feed = alerts.low_stock_json_feed(t)
+    alerts.write_json_feed(feed, f"{scratch}/feed")
+    lines = [json.loads(r.value) for r in spark.read.text(f"{scratch}/feed").collect()]
+    assert len(lines) == feed.count() and all(list(rec) == list(alerts.FEED_FIELDS) for rec in lines)
+    messages = alerts.low_stock_email_digest(t)
+    alerts.write_digest(messages, f"{scratch}/digest")
+    assert spark.read.parquet(f"{scratch}/digest").count() == messages.count()
+    assert alerts.unqualified_requests(t).count() + messages.count() == t.alert_requests.count()
