@@ -122,6 +122,9 @@ def test_stream_fact_loads_equal_batch(spark, sf_small, scratch):
                                              trigger={"availableNow": True}))
     _land(inv, 3, landing)
     _land(sal, 3, landing)
+    # a replay: the first files land again under new names
+    os.link(inv[0][0], os.path.join(landing, "inventory-9999.parquet"))
+    os.link(sal[0][0], os.path.join(landing, "product_sales-9999.parquet"))
     run_to_end(stream_loads.start_fact_loads(t, landing, target, ck, max_files_per_trigger=1,
                                              trigger={"availableNow": True}))
     stream_loads.finish_fact_loads(t, target)
