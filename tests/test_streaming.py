@@ -101,8 +101,11 @@ def test_stream_catalog_load_equals_batch_in_id_order(spark, sf_mid, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = _land_in_parts(spark, sf_mid, os.path.join(scratch, "parts"), "catalog_responses", "response_id", 3)
-    _land(paths, 3, landing)
     t = Tables(spark, sf_mid)
+    _land(paths, 1, landing)
+    run_to_end(stream_loads.start_catalog_load(t, landing, f"{scratch}/out", f"{scratch}/ck",
+                                               max_files_per_trigger=1))
+    _land(paths, 3, landing)
     run_to_end(stream_loads.start_catalog_load(t, landing, f"{scratch}/out", f"{scratch}/ck",
                                                max_files_per_trigger=1))
     got = stream_loads.published_catalog_products(spark, f"{scratch}/out")
