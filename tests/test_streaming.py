@@ -54,10 +54,16 @@ def test_stream_sales_totals_and_daily_sales(spark, odd_dir, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     paths = _land_in_parts(spark, odd_dir, os.path.join(scratch, "parts"), "product_sales", "sale_id", 4)
+    t = Tables(spark, odd_dir)
+    _land(paths, 2, landing)
+    # both streams stop after the first files and restart with the rest
+    run_to_end(stream_stock.start_sales_totals(spark, landing, f"{scratch}/tot", f"{scratch}/ck1",
+                                               max_files_per_trigger=1))
+    run_to_end(stream_stock.start_daily_sales(spark, landing, f"{scratch}/day", f"{scratch}/ck2",
+                                              max_files_per_trigger=1))
     _land(paths, 4, landing)
     # a replayed file: the same rows land again under a new name
     os.link(paths[1][0], os.path.join(landing, "product_sales-9999.parquet"))
-    t = Tables(spark, odd_dir)
     run_to_end(stream_stock.start_sales_totals(spark, landing, f"{scratch}/tot", f"{scratch}/ck1",
                                                max_files_per_trigger=1))
     _same(stream_stock.published_sales_totals(spark, f"{scratch}/tot"), stock.sales_totals_by_pair(t))
