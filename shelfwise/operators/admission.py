@@ -26,7 +26,7 @@ PENDING, ADMITTED, REJECTED = "P", "A", "R"
 
 
 def admit_in_order(cands: DataFrame, id_col: str, position: str, scope: Sequence[str],
-                   keys: Sequence[tuple[str, str, str]], max_rounds: int | None = None) -> DataFrame:
+                   keys: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Decide every candidate.
 
     ``position`` is a unique order column. ``keys`` lists (key column,
@@ -41,7 +41,6 @@ def admit_in_order(cands: DataFrame, id_col: str, position: str, scope: Sequence
     base = cands.select(id_col, position, *scope, *[k for k, _, _ in keys], *[f for _, f, _ in keys])
     state = base.withColumn("_status", F.lit(PENDING)).withColumn("_reason", F.lit(None).cast("string"))
     state = state.checkpoint(eager=True)
-    rounds = 0
     while True:
         joined = state
         matched_cols: list[tuple[Column, Column]] = []
@@ -77,8 +76,7 @@ def admit_in_order(cands: DataFrame, id_col: str, position: str, scope: Sequence
         open_rows = nxt.filter((F.col("_status") == PENDING)
                                | ((F.col("_status") == REJECTED) & F.col("_reason").isNull())).limit(1).count()
         state = nxt
-        rounds += 1
-        if open_rows == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if open_rows == 0:
             break
     return state.select(id_col, *scope, (F.col("_status") == ADMITTED).alias("admitted"),
                         F.col("_reason").alias("reason"))

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from shelfwise.session import checkpoint_dir
 
 
-def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int | None = None) -> DataFrame:
+def bipartite_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(left, component) for every left node with a link: the component is
     the smallest left id reachable through shared right nodes."""
     checkpoint_dir(links.sparkSession)
     edges = links.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna().distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("l").distinct().withColumn("label", F.col("l")).checkpoint(eager=True)
-    rounds = 0
     while True:
         right_label = edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
         through = edges.join(right_label, "r").groupBy("l").agg(F.min("rl").alias("nl"))
@@ -37,7 +36,6 @@ def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: in
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "l").filter(
             F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             break
     return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
