@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, language, simhash, tokenfile
+from shelfwise.llm import bpe, decontaminate, language, lines, neighbours, simhash, substrings, tokenfile, toxicity
 from shelfwise.llm.common import read
 from shelfwise.session import checkpoint_dir, work_dir
 
@@ -51,3 +51,37 @@ def token_file_documents(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, with digests of ids and decoded text."""
     return bpe.round_trip_digests(read(spark, source, "documents"), tokenizer_file())
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words or more
+    that also occur elsewhere: counts, and a digest of the words kept."""
+    kept = substrings.remove_repeats(read(spark, source, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def site_boilerplate(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the lines that are boilerplate on its source."""
+    checkpoint_dir(spark)
+    return lines.drop_boilerplate(read(spark, source, "documents"), "source", "text").select(
+        "doc_id", "source", "n_lines", "n_dropped", "text")
+
+
+def benchmark_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Every benchmark item found in a document, edited copies included."""
+    return decontaminate.find_items(read(spark, source, "documents"), read(spark, source, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding, by inner product."""
+    return neighbours.nearest(read(spark, source, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity of every document, by a classifier that never saw the held-out fifth's labels."""
+    docs = read(spark, source, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    labels = read(spark, source, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.classify(docs, model).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "score", "predicted")

@@ -213,6 +213,20 @@ def score(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return -sums / np.maximum(letters, 1)[:, None], letters
 
 
+def judge(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each text's language, or -1, its score, and whether it is rejected."""
+    if not model.languages:
+        return np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), bool)
+    entropy, letters = score(model, [t or "" for t in texts])
+    best = entropy.argmin(axis=1)
+    lowest = entropy[np.arange(len(texts)), best]
+    shares = 1 / np.exp(lowest[:, None] - entropy).sum(axis=1)
+    errors = model.deviation[best] / np.sqrt(np.clip(letters, 1, STEADY))
+    known = letters > 0
+    return (np.where(known, best, -1), np.where(known, shares, 0.0),
+            ~known | (lowest > model.mean[best] + REJECT_AT * errors))
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang_pred, score, rejected) for every row of `docs`.
 
@@ -224,20 +238,22 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batch: pa.RecordBatch) -> dict:
-        model, rows = shared.value, batch.num_rows
-        if not model.languages:
-            return {"doc_id": batch.column("doc_id"), "lang_pred": ["und"] * rows, "score": [0.0] * rows,
-                    "rejected": [True] * rows}
-        entropy, letters = score(model, [t or "" for t in batch.column("text").to_pylist()])
-        best = entropy.argmin(axis=1)
-        lowest = entropy[np.arange(rows), best]
-        shares = 1 / np.exp(lowest[:, None] - entropy).sum(axis=1)
-        errors = model.deviation[best] / np.sqrt(np.clip(letters, 1, STEADY))
-        known = letters > 0
-        return {"doc_id": batch.column("doc_id"),
-                "lang_pred": [model.languages[b] if k else "und" for b, k in zip(best, known)],
-                "score": np.where(known, shares, 0.0),
-                "rejected": ~known | (lowest > model.mean[best] + REJECT_AT * errors)}
+        best, shares, rejected = judge(shared.value, batch.column("text").to_pylist())
+        names = [*shared.value.languages, "und"]
+        return {"doc_id": batch.column("doc_id"), "lang_pred": [names[b] for b in best], "score": shares,
+                "rejected": rejected}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), predicted,
-                       "doc_id long, lang_pred string, score double, rejected boolean", by="text", size=1 << 20)
+                       "doc_id long, lang_pred string, score double, rejected boolean", by="text")
+
+
+def keep_recognised(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of `docs` that `identify` does not reject, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text", 1 << 20):
+                yield batch.filter(pa.array(~judge(shared.value, batch.column("text").to_pylist())[2]))
+
+    return docs.mapInArrow(kept, docs.schema)
