@@ -27,10 +27,21 @@ WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 #: Two white-space characters in a row, or a NUL: such texts are split by WORD_END itself.
 IRREGULAR = re.compile(r"\s[ \n]|\0")
 PUNCTUATION = ".,;:!?#$%&*()[]\"-"
-UNITS = 300_000
+UNITS = 600_000
 CHUNK_CHARS = 8_000_000
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    itself where printable, and for the others those from U+0100 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 def units(text: str) -> list[str]:
     """Cut a text at every word end that a space or line break follows."""
     if IRREGULAR.search(text):
@@ -70,6 +81,13 @@ class Encoder:
         self.chunks: dict[str, tuple[str, bytes | None, str]] = {}
         self.held = 0
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of units that are one space and letters. Such a unit is never
+        split before merging, so the model can merge its bytes directly."""
+        merge = self.tokenizer.model.tokenize
+        return [array("I", [t.id for t in merge(w.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
+                for w in words]
+
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -93,8 +111,10 @@ class Encoder:
         split = {unit for unit, _, _ in parts}
         fresh = {p for _, core, end in parts for p in (core, end)}.difference(known)
         fresh.update(unit for unit in new if unit not in split)
-        fresh = list(fresh)
-        known.update(zip(fresh, self._direct(fresh)))
+        plain = [unit for unit in fresh if unit[:1] == " " and unit[1:].isalpha()]
+        known.update(zip(plain, self._words(plain)))
+        other = list(fresh.difference(plain))
+        known.update(zip(other, self._direct(other)))
         known.update((unit, known[core] + known[end]) for unit, core, end in parts)
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
@@ -153,9 +173,7 @@ def token_bytes(spec: str) -> list[bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in printable}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    byte_of = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
     out = []
     for i in range(tokenizer.get_vocab_size()):
         token = tokenizer.id_to_token(i) or ""

@@ -36,16 +36,21 @@ def pack(values: np.ndarray) -> bytes:
     count = len(values)
     if not count:
         return b""
-    best = np.full(count, ESCAPE, np.uint8)
     padded = np.concatenate([values, np.zeros(60, np.uint64)])
+    room = np.zeros(len(padded), np.uint8)  # how many ids as wide as this one share a word
+    for per in PER_WORD[:0:-1].tolist():
+        room[padded >> np.uint64(60 // per) == 0] = per
+    best = np.full(count, ESCAPE, np.uint8)
     for selector in range(len(PER_WORD) - 1, 0, -1):
-        per = int(PER_WORD[selector])
-        too_wide = np.zeros(count + per, np.int32)
-        np.cumsum(padded[:count + per - 1] >> np.uint64(60 // per) != 0, dtype=np.int32, out=too_wide[1:])
-        fits = too_wide[per:] == too_wide[:-per]
-        if not fits.any() and per > 1:
+        per, span = int(PER_WORD[selector]), 1
+        fits = room >= per
+        while span < per:  # whether all of the next `span` ids leave that room
+            step = min(span, per - span)
+            fits = fits[:-step] & fits[step:]
+            span += step
+        if not fits[:count].any() and per > 1:
             break  # more and narrower ids fit nowhere either
-        np.putmask(best, fits, selector)
+        np.putmask(best, fits[:count], selector)
     steps = np.maximum(PER_WORD, 1)[best].tolist()
     at, starts = 0, []
     while at < count:
