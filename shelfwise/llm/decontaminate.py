@@ -26,9 +26,9 @@ from shelfwise.llm.common import map_batches
 from shelfwise.llm.words import word_hashes
 
 WORD = re.compile(r"[^\W_]+")
-STRIDE = 4
+STRIDE = 6
 #: Items shorter than this can't be told from common phrases and take no part.
-MIN_WORDS = 8
+MIN_WORDS = 10
 #: Places sampled per walk, and how likely each agrees in a copy at the edit limit.
 SAMPLED = 4
 AGREEMENT = 0.75
@@ -36,7 +36,7 @@ RECALL = 0.95
 #: A copy may differ from its item in this share of the item's words.
 EDITS = 0.2
 #: Window lengths, in words, that have samples of their own; longer items use the last.
-SIZES = (5, 7, 10, 14, 20, 28)
+SIZES = (5, 7, 10, 14, 20)
 #: Items handled in one pass over the documents.
 BLOCK = 50_000
 
@@ -100,7 +100,9 @@ class Index:
             # the window size is part of the hash
             signs = signs + size.astype(np.uint64)
             order = np.argsort(signs, kind="stable")
-            self.tables.append((signs[order], np.array(places, np.int64).reshape(-1, 2)[order]))
+            ends = np.zeros(1 << 18, bool)  # the last bits of all signatures, to pass over most windows quickly
+            ends[signs & np.uint64(len(ends) - 1)] = True
+            self.tables.append((signs[order], np.array(places, np.int64).reshape(-1, 2)[order], ends))
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text number, item, edits, first word after the copy) of each item found in each text, once."""
@@ -111,15 +113,15 @@ class Index:
         starts = np.concatenate([np.arange(b, b + len(w), STRIDE) for b, w in zip(begins, words)]).astype(np.int64)
         text_of = np.repeat(np.arange(len(words)), [-(-len(w) // STRIDE) for w in words])
         candidates = set()
-        for walk, (signs, places) in enumerate(self.tables):
+        for walk, (signs, places, ends) in enumerate(self.tables):
             found = signatures(joined, starts, walk)
             for size in range(len(SIZES)):
                 wanted = found[size] + np.uint64(size)
-                first = np.searchsorted(signs, wanted)
-                hit = np.flatnonzero(signs[np.minimum(first, len(signs) - 1)] == wanted) if len(signs) else []
-                for i in hit:
-                    last = np.searchsorted(signs, wanted[i], side="right")
-                    for item, shift in places[first[i]:last].tolist():
+                near = np.flatnonzero(ends[wanted & np.uint64(len(ends) - 1)])
+                first = np.searchsorted(signs, wanted[near])
+                last = np.searchsorted(signs, wanted[near], side="right")
+                for i, a, b in zip(near.tolist(), first.tolist(), last.tolist()):
+                    for item, shift in places[a:b].tolist():
                         at = starts[i] - begins[text_of[i]] - shift
                         candidates.add((int(text_of[i]), item, int(at) // STRIDE))
         best: dict[tuple[int, int], tuple[int, int]] = {}
