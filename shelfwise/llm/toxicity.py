@@ -55,9 +55,12 @@ def swaps(groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> dict[str, str
     return {term: line[(i + 1) % len(line)] for line in groups for i, term in enumerate(line)}
 
 
-def features(text: str) -> set[str]:
-    """The words of a text, and the first 3, 5 and 7 letters of longer ones, marked by a hyphen."""
-    words = set(WORD.findall(text.lower()))
+def words_of(text: str) -> set[str]:
+    return set(WORD.findall(text.lower()))
+
+
+def features(words: set[str]) -> set[str]:
+    """The words, and the first 3, 5 and 7 letters of longer ones, marked by a hyphen."""
     return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in (3, 5, 7)))
 
 
@@ -69,7 +72,7 @@ class Classifier:
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
         known = self.weights.keys()
-        total = np.array([sum(sorted(self.weights[w] for w in known & features(t))) for t in texts])
+        total = np.array([sum(sorted(self.weights[w] for w in known & features(words_of(t)))) for t in texts])
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
@@ -79,7 +82,7 @@ def word_spread(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             counts = Counter(), Counter()
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                counts[toxic].update(features(text))
+                counts[toxic].update(features(words_of(text)))
             words = list(counts[0].keys() | counts[1].keys())
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([counts[1][w] for w in words]),
                                               pa.array([counts[0][w] for w in words])], ["word", "toxic", "clean"])
@@ -132,13 +135,14 @@ def train(labelled: DataFrame, fairness: float = FAIRNESS, groups: tuple[tuple[s
     words = [r["word"] for r in word_spread(labelled).filter(both < 1).withColumn("uneven", uneven)
              .filter(F.col("uneven") >= LEAST_SPREAD).orderBy(F.desc("uneven"), "word").limit(VOCABULARY).collect()]
     swap = swaps(groups)
-    place = {w: i for i, w in enumerate(dict.fromkeys([*words, *swap]))}
+    place = {w: i for i, w in enumerate(dict.fromkeys([*words, *sorted(features(set(swap)))]))}
 
     def described(batch: pa.RecordBatch) -> dict:
-        found = [features(t) & place.keys() for t in batch.column("text").to_pylist()]
+        found = [words_of(t) for t in batch.column("text").to_pylist()]
         return {"order": batch.column("order"), "toxic": batch.column("toxic"),
-                "words": [sorted(place[w] for w in f) for f in found],
-                "swapped": [sorted({place[swap.get(w, w)] for w in f}) for f in found]}
+                "words": [sorted(place[w] for w in features(f) & place.keys()) for f in found],
+                "swapped": [sorted(place[w] for w in features({swap.get(w, w) for w in f}) & place.keys())
+                            for f in found]}
 
     sample = map_batches(labelled.withColumn("order", F.xxhash64("text")), described,
                          "order long, toxic int, words array<int>, swapped array<int>")
