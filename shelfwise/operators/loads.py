@@ -12,23 +12,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.ordering import rank_with_prefix
 
 
 def insert_if_absent(existing: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Batch rows to insert: key not NULL, not already stored, first in the
-    batch by ``order``."""
+    """Batch rows to insert: key not already stored, first in the batch by
+    ``order``. A key with a NULL equals no other, so all such rows are inserted."""
     keys = list(keys)
     rows = batch.dropna(subset=keys)
+    unnamed = batch.filter(reduce(Column.__or__, [F.col(k).isNull() for k in keys]))
     others = [c for c in rows.columns if c not in keys]
     first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row"))
     first = first.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
     fresh = first.join(existing.select(*keys).dropna().distinct(), keys, "left_anti")
-    return fresh.select(*batch.columns)
+    return fresh.select(*batch.columns).unionByName(unnamed)
 
 
 def unique_violations(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,7 +40,7 @@ def manager_rule_violations(t: Tables) -> DataFrame:
 
 def contact_duplicates(t: Tables) -> DataFrame:
     """E-mail addresses (trimmed, lower-cased) held by two or more managers."""
-    m = t.managers.select(F.lower(F.trim("email")).alias("email_key"), "role").filter(F.col("email_key").isNotNull())
+    m = t.managers.select(F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email_key"), "role").filter(F.col("email_key").isNotNull())
     g = m.groupBy("email_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("contact_count"),
         F.count_distinct("role").cast("bigint").alias("role_count"),

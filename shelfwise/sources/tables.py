@@ -1,7 +1,7 @@
 """Typed access to the retail base tables stored as Parquet.
 
-``Tables(spark, root)`` reads ``{root}/{name}.parquet`` with the declared
-schema of each table. Reads are lazy: a job only scans the columns and row
+``Tables(spark, root)`` reads ``{root}/{name}.parquet``, or the table that a
+load wrote at ``{root}/{name}``, with the declared schema of each table. Reads are lazy: a job only scans the columns and row
 groups its plan needs, so projections and filters reach the Parquet reader.
 
 The fact tables may hold exact copies of a row (a load that landed twice).
@@ -14,6 +14,7 @@ and skips that shuffle everywhere.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwise import schemas
@@ -21,8 +22,13 @@ from shelfwise.operators.dedup import one_per_id
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one retail table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one retail table with its declared schema. The loads write theirs
+    without the ``.parquet`` ending and with a column for the load day."""
+    reader, path = spark.read.schema(schemas.TABLES[name]), f"{root.rstrip('/')}/{name}"
+    try:
+        return reader.parquet(f"{path}.parquet")
+    except AnalysisException:
+        return reader.parquet(path).select(*schemas.TABLES[name].fieldNames())
 
 
 class Tables:
@@ -33,7 +39,8 @@ class Tables:
         self.spark = spark
         self.root = root
         self.unique_ids = unique_ids
-        self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._given: dict[str, DataFrame] = dict(overrides or {})
+        self._frames: dict[str, DataFrame] = dict(self._given)
         self._unique: dict[str, DataFrame] = dict(unique_facts or {})
 
     def table(self, name: str) -> DataFrame:
@@ -46,6 +53,10 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
+    def reread(self) -> "Tables":
+        """The same bundle with its files listed anew, so rows stored since are seen."""
+        return Tables(self.spark, self.root, self._given, self._unique, self.unique_ids)
+
     def _unique_rows(self, name: str, columns: tuple[str, ...], where: Column | None) -> DataFrame:
         id_col = schemas.FACT_IDS[name]
         if name in self._unique:

@@ -7,10 +7,9 @@ alerts.
   older reading loses the comparison on (created_at, inventory_id).
 * sales totals: ``dropDuplicates`` on sale_id (state of every id seen, so a
   replayed sale counts once however late), then running sums per pair.
-* daily sales: grouped by sale date with a watermark of the stated lateness
-  (30 days after the sale date plus three days of late loads), so days stay
-  open exactly as long as sales can still arrive; duplicates are dropped
-  within the same watermark.
+* daily sales: grouped by sale date, each sale_id counted once. There is no
+  watermark: it would follow the greatest date seen, so one sale with a future
+  date would close every earlier day. State is a row per day and an id per sale.
 * low-stock alerts: an arrival-ordered rule per pair, kept in
   ``applyInPandasWithState`` (the newest time seen and the last id handled).
 """
@@ -28,10 +27,6 @@ from shelfwise.plans.stock import (LATEST_READINGS_SQL, LOW_STOCK_THRESHOLD, PAI
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming.common import batch_log_writer, newest_per_key, read_log, start, stream_table
 
-# Sales arrive up to 30 days after their date and loads up to 3 days late.
-SALE_LATENESS = "34 days"
-
-
 # --- current stock ----------------------------------------------------------
 
 def current_stock_updates(readings: DataFrame) -> DataFrame:
@@ -75,14 +70,11 @@ def published_sales_totals(spark: SparkSession, target: str) -> DataFrame:
 
 # --- daily sales ----------------------------------------------------------------
 
-def daily_sales_updates(sales: DataFrame, lateness: str = SALE_LATENESS) -> DataFrame:
-    s = sales.filter(F.col("sale_date").isNotNull()).withColumn(
-        "_day", F.timestamp_seconds(F.unix_date("sale_date").cast("bigint") * 86400))
-    s = s.withWatermark("_day", lateness).dropDuplicates(["sale_id", "_day"])
-    g = s.groupBy("_day").agg(F.count(F.lit(1)).cast("bigint").alias("sale_count"),
-                              F.sum("units_sold").alias("units"), F.sum("total_revenue").alias("revenue"))
-    return g.select(F.date_from_unix_date((F.unix_seconds("_day") / 86400).cast("int")).alias("sale_date"),
-                    "sale_count", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+def daily_sales_updates(sales: DataFrame) -> DataFrame:
+    s = sales.filter(F.col("sale_date").isNotNull()).dropDuplicates(["sale_id"])
+    g = s.groupBy("sale_date").agg(F.count(F.lit(1)).cast("bigint").alias("sale_count"),
+                                   F.sum("units_sold").alias("units"), F.sum("total_revenue").alias("revenue"))
+    return g.select("sale_date", "sale_count", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
                     F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
 
 
@@ -127,11 +119,9 @@ def _alert_rule(threshold: int):
     return rule
 
 
-def alert_candidates(readings: DataFrame, products: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Readings of known products that, on arrival, are their pair's newest
-    and at or under the threshold."""
-    known = readings.join(products.select("product_id"), "product_id", "left_semi")
-    staged = known.select("inventory_id", *PAIR, "quantity", F.unix_micros("created_at").alias("_micros"))
+def alert_candidates(readings: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+    """Readings that, on arrival, are their pair's newest and at or under the threshold."""
+    staged = readings.select("inventory_id", *PAIR, "quantity", F.unix_micros("created_at").alias("_micros"))
     return staged.groupBy(*PAIR).applyInPandasWithState(
         _alert_rule(threshold), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
@@ -140,9 +130,10 @@ def _alert_sink(t: Tables, target: str, threshold: int):
     write = batch_log_writer(target)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        products = t.products.select("product_id", "product_name")
-        wh = located_warehouses(t).select("warehouse_id", "warehouse_name", "location_name")
-        rows = df.join(products, "product_id", "left").join(
+        now = t.reread()  # products and warehouses stored while the stream runs count, too
+        products = now.products.select("product_id", "product_name")
+        wh = located_warehouses(now).select("warehouse_id", "warehouse_name", "location_name")
+        rows = df.join(products, "product_id").join(
             wh.withColumnRenamed("warehouse_id", "wid"), df.warehouse_id == F.col("wid"), "left")
         write(rows.select("inventory_id", "product_id", "product_name", "quantity",
                           F.lit(threshold).cast("int").alias("threshold"), F.col("wid").alias("warehouse_id"),
@@ -153,7 +144,7 @@ def _alert_sink(t: Tables, target: str, threshold: int):
 def start_low_stock_alerts(t: Tables, folder: str, target: str, checkpoint: str, threshold: int = LOW_STOCK_THRESHOLD,
                            max_files_per_trigger: int | None = None, trigger: dict | None = None):
     s = stream_table(t.spark, folder, "inventory", max_files_per_trigger=max_files_per_trigger)
-    return start(alert_candidates(s, t.products, threshold), _alert_sink(t, target, threshold), checkpoint,
+    return start(alert_candidates(s, threshold), _alert_sink(t, target, threshold), checkpoint,
                  "append", trigger)
 
 

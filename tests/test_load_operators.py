@@ -11,7 +11,8 @@ def test_insert_if_absent_first_row_wins(spark):
     batch = spark.createDataFrame([(10, "North", 1), (11, "South", 2), (12, "South", 1), (13, None, 0),
                                    (14, "East", 5)], "location_id long, location_name string, seq int")
     got = insert_if_absent(existing, batch, ["location_name"], ["seq"]).orderBy("location_name").collect()
-    assert [(r.location_name, r.location_id) for r in got] == [("East", 14), ("South", 12)]
+    assert [(r.location_name, r.location_id) for r in got] == [
+        (None, 13), ("East", 14), ("South", 12)]
     again = insert_if_absent(existing.unionByName(batch.select("location_id", "location_name")), batch,
                              ["location_name"], ["seq"])
     assert again.count() == 0

@@ -145,3 +145,45 @@ def test_stream_fact_loads_equal_batch(spark, sf_small, scratch):
     ingest.apply_loads(t, batch_target)
     for name in ("inventory", "product_sales"):
         _same(spark.read.parquet(f"{target}/{name}"), spark.read.parquet(f"{batch_target}/{name}"))
+
+
+def _land_row(spark, row, table, folder, landing, name):
+    row.select(*table.columns).coalesce(1).write.parquet(folder)
+    file = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+    os.makedirs(landing, exist_ok=True)
+    os.link(f"{folder}/{file}", f"{landing}/{name}")
+
+
+def test_daily_sales_stream_drops_nothing(spark, sf_small, scratch):
+    """A sale dated years ahead (made up for the test) closes no earlier day."""
+    t = Tables(spark, sf_small)
+    rows = t.sales().filter("sale_date IS NOT NULL").limit(3).collect()
+    days = ["2024-05-01", "2034-01-01", "2023-11-01"]
+    for i, (row, day) in enumerate(zip(rows, days)):
+        one = spark.createDataFrame([row], t.sales().schema).withColumn("sale_date", F.lit(day).cast("date"))
+        _land_row(spark, one, t.product_sales, f"{scratch}/part{i}", f"{scratch}/in", f"product_sales-{i:04d}.parquet")
+        run_to_end(stream_stock.start_daily_sales(spark, f"{scratch}/in", f"{scratch}/day", f"{scratch}/ck"))
+    got = {str(r.sale_date): r.sale_count for r in stream_stock.published_daily_sales(spark, f"{scratch}/day").collect()}
+    assert got == dict.fromkeys(days, 1)
+
+
+def test_products_added_while_streams_run_are_known(spark, sf_small, scratch):
+    """A product stored between two micro-batches: its low reading gives an alert and its load is accepted."""
+    source = Tables(spark, sf_small)
+    for name in ("warehouse", "warehouse_locations"):
+        source.table(name).write.parquet(f"{scratch}/tables/{name}")
+    first, second = source.products.limit(2).collect()
+    known = lambda row: spark.createDataFrame([row], source.products.schema).write.mode("append").parquet(
+        f"{scratch}/tables/products")
+    known(first)
+    t = Tables(spark, f"{scratch}/tables")
+    reading = source.readings().filter("warehouse_id = 1").limit(1)
+    for i, product in enumerate((first, second)):
+        if i:
+            known(second)
+        one = reading.select(F.lit(i + 1).cast("long").alias("inventory_id"), F.lit(product.product_id).alias("product_id"),
+                             "warehouse_id", F.lit(3).alias("quantity"), "created_at")
+        _land_row(spark, one, source.inventory, f"{scratch}/part{i}", f"{scratch}/in", f"inventory-{i:04d}.parquet")
+        run_to_end(stream_stock.start_low_stock_alerts(t, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"))
+    alerts = stream_stock.published_alerts(spark, f"{scratch}/out").collect()
+    assert sorted(r.product_id for r in alerts) == sorted((first.product_id, second.product_id))
