@@ -27,8 +27,8 @@ WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 #: Two white-space characters in a row, or a NUL: such texts are split by WORD_END itself.
 IRREGULAR = re.compile(r"\s[ \n]|\0")
 PUNCTUATION = ".,;:!?#$%&*()[]\"-"
-UNITS = 300_000
-CHUNK_CHARS = 4_000_000
+UNITS = 200_000
+CHUNK_CHARS = 2_000_000
 
 
 def _byte_letters() -> dict[int, int]:

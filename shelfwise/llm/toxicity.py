@@ -92,7 +92,7 @@ def word_spread(labelled: DataFrame) -> DataFrame:
 
 
 def fit(rows: list[list[int]], swapped: list[list[int]], toxic: np.ndarray, size: int,
-        fairness: float = FAIRNESS, steps: int = 400) -> np.ndarray:
+        fairness: float = FAIRNESS, steps: int = 600) -> np.ndarray:
     """Weights of `size` words and, last, the bias: gradient descent with
     momentum on logistic loss plus `fairness` times the mean squared change
     of score (before the logistic curve) between a text and its counterfactual."""
@@ -105,7 +105,9 @@ def fit(rows: list[list[int]], swapped: list[list[int]], toxic: np.ndarray, size
     pairs = [i for i in range(count) if rows[i] != swapped[i]]
     before, after = flat([rows[i] for i in pairs]), flat([swapped[i] for i in pairs])
     weights, speed = np.zeros(size + 1), np.zeros(size + 1)
-    rate = 4.0 / (1 + fairness * len(pairs) / max(count, 1))
+    # no step larger than the curvature of the loss allows
+    swapped_words = sum(len(set(rows[i]) ^ set(swapped[i])) for i in pairs)
+    rate = count / ((len(word) + count) / 4 + 2 * fairness * swapped_words)
     for _ in range(steps):
         score = np.bincount(row, weights[word], count) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
@@ -115,7 +117,7 @@ def fit(rows: list[list[int]], swapped: list[list[int]], toxic: np.ndarray, size
                       np.bincount(before[0], weights[before[1]], len(pairs)))
             slope[:-1] += 2 * fairness / count * (np.bincount(after[1], change[after[0]], size) -
                                                   np.bincount(before[1], change[before[0]], size))
-        speed = 0.9 * speed - rate * 0.1 * slope
+        speed = 0.9 * speed - rate * slope
         weights = weights + speed
     return weights
 
