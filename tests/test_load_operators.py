@@ -15,7 +15,7 @@ def test_insert_if_absent_first_row_wins(spark):
         (None, 13), ("East", 14), ("South", 12)]
     again = insert_if_absent(existing.unionByName(batch.select("location_id", "location_name")), batch,
                              ["location_name"], ["seq"])
-    assert again.count() == 0
+    assert [r.location_id for r in again.collect()] == [13]  # no name equals a NULL one
 
 
 def test_unique_violations(spark):
