@@ -122,6 +122,16 @@ def days_of_cover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days of stock left at the last 30 days' sales rate, with a reorder flag."""
     return insights.days_of_cover(_t(spark, source_dir))
 
+def supplier_restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each pair to reorder, its suppliers, those with the fewest products first."""
+    return insights.supplier_restock_plan(_t(spark, source_dir))
+
+
+def daily_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily mart as numbered lines of text in display order."""
+    return daily.daily_stock_report(_t(spark, source_dir))
+
+
 def reorder_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units to order per reorder-flagged pair, and how many suppliers can supply it."""
     return insights.reorder_suggestions(_t(spark, source_dir))

@@ -118,6 +118,20 @@ def days_of_cover(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
                     reorder.alias("reorder"))
 
 
+def supplier_restock_plan(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For each pair flagged by ``days_of_cover``, the product's suppliers,
+    those that supply the fewest products first. Suppliers are ranked once per
+    product and then joined to its warehouses."""
+    flagged = days_of_cover(t, as_of).filter("reorder").select("product_id", "warehouse_id", "quantity")
+    links = t.product_suppliers.select("product_id", "supplier_id")
+    supplied = links.groupBy("supplier_id").agg(F.count("*").alias("products_supplied"))
+    place = Window.partitionBy("product_id").orderBy("products_supplied", "supplier_id")
+    ranked = links.join(supplied, "supplier_id").withColumn("supplier_rank", F.row_number().over(place)).join(
+        t.suppliers.select("supplier_id", "supplier_name"), "supplier_id", "left")
+    return flagged.join(ranked, "product_id", "left").select(
+        "product_id", "warehouse_id", "quantity", "supplier_id", "supplier_name", "products_supplied", "supplier_rank")
+
+
 def reorder_suggestions(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30, review_days: int = 7) -> DataFrame:
     """For each pair flagged by ``days_of_cover``: units to order so that
     stock covers the product's lead time plus a review period at the recent
@@ -405,6 +419,19 @@ SELECT product_id, warehouse_id, quantity, units_30d, daily_rate, days_of_cover,
 FROM c
 """
 
+SUPPLIER_RESTOCK_PLAN_SQL = f"""
+WITH n AS (SELECT supplier_id, count(*) AS products_supplied FROM product_suppliers GROUP BY supplier_id)
+SELECT c.product_id, c.warehouse_id, c.quantity, l.supplier_id, s.supplier_name, n.products_supplied,
+       CASE WHEN l.supplier_id IS NOT NULL THEN CAST(row_number() OVER (
+           PARTITION BY c.product_id, c.warehouse_id ORDER BY n.products_supplied, l.supplier_id) AS INTEGER)
+       END AS supplier_rank
+FROM ({DAYS_OF_COVER_SQL}) c
+LEFT JOIN product_suppliers l ON l.product_id = c.product_id
+LEFT JOIN n ON n.supplier_id = l.supplier_id
+LEFT JOIN suppliers s ON s.supplier_id = l.supplier_id
+WHERE c.reorder
+"""
+
 ABC_CLASSIFICATION_SQL = f"""
 WITH {_S},
 rev AS (SELECT p.product_id, CAST(coalesce(sum(s.total_revenue), 0) AS DECIMAL(20,2)) AS revenue

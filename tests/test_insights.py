@@ -1,5 +1,6 @@
 import pytest
 
+from shelfwise.plans import daily
 from shelfwise.plans import insights as ins
 from shelfwise.sources.tables import Tables
 from tests.oracle import assert_matches_sql
@@ -11,6 +12,8 @@ CASES = [
     (ins.product_availability, ins.PRODUCT_AVAILABILITY_SQL),
     (ins.days_of_cover, ins.DAYS_OF_COVER_SQL),
     (ins.reorder_suggestions, ins.REORDER_SUGGESTIONS_SQL),
+    (ins.supplier_restock_plan, ins.SUPPLIER_RESTOCK_PLAN_SQL),
+    (daily.daily_stock_report, daily.DAILY_STOCK_REPORT_SQL),
     (ins.abc_classification, ins.ABC_CLASSIFICATION_SQL),
     (ins.product_movement, ins.PRODUCT_MOVEMENT_SQL),
     (ins.daily_sales_trend, ins.DAILY_SALES_TREND_SQL),
