@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, decontaminate, language, lines, neighbours, simhash, substrings, tokenfile, toxicity
-from shelfwise.llm.common import read
+from shelfwise.llm.common import read, sized_broadcast
 from shelfwise.session import checkpoint_dir, work_dir
 
 END_ID = 2
@@ -82,6 +82,6 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     docs = read(spark, source, "documents")
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
     labels = read(spark, source, "labels").filter(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs.select("doc_id", "text").join(sized_broadcast(labels), "doc_id"))
     return toxicity.classify(docs, model).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "score", "predicted")

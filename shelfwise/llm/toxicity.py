@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import map_batches
+from shelfwise.session import checkpoint_dir
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled texts the regression is fitted on.
@@ -125,8 +126,11 @@ def fit(rows: list[list[int]], swapped: list[list[int]], toxic: np.ndarray, size
 def train(labelled: DataFrame, fairness: float = FAIRNESS, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
           sample_rows: int = SAMPLE_ROWS) -> Classifier:
     """A classifier from `labelled` (text, toxic: 0 or 1). Rows with nulls
-    teach nothing. Without both labels every text gets their overall rate."""
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna().filter("toxic IN (0, 1)")
+    teach nothing. Without both labels every text gets their overall rate.
+    The rows are stored once, as three jobs read them."""
+    checkpoint_dir(labelled.sparkSession)
+    labelled = (labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
+                .filter("toxic IN (0, 1)").checkpoint())
     size = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     ones, zeros = size.get(1, 0), size.get(0, 0)
     bias = float(np.log((ones + 0.5) / (zeros + 0.5)))
