@@ -39,7 +39,8 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session configured for these jobs: UTC, adaptive execution with skew
     handling, RocksDB streaming state (state of every pair or sale id can
-    outgrow executor memory), and no web UI."""
+    outgrow executor memory), checkpoints deleted once nothing refers to them,
+    and no web UI."""
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -47,6 +48,7 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
