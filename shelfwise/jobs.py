@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import (aging, alerts, catalog, catalog_load, contacts, daily, history, ingest, insights, quality,
-                             sketches, stock)
+from shelfwise.plans import (aging, alerts, balance, catalog, catalog_load, contacts, daily, history, ingest, insights,
+                             quality, sketches, stock)
 from shelfwise.session import work_dir
 from shelfwise.streaming import loads as stream_loads
 from shelfwise.streaming import stock as stream_stock
@@ -127,6 +127,21 @@ def supplier_restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.supplier_restock_plan(_t(spark, source_dir))
 
 
+def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units received and units missing per pair that sales do not explain."""
+    return balance.stock_reconciliation(_t(spark, source_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers between warehouses that lift low stock above 50 units."""
+    return balance.stock_transfer_plan(_t(spark, source_dir))
+
+
+def catalog_price_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product, sales as charged against the catalogue price of their day."""
+    return balance.catalog_price_shortfall(_t(spark, source_dir))
+
+
 def daily_stock_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily mart as numbered lines of text in display order."""
     return daily.daily_stock_report(_t(spark, source_dir))
