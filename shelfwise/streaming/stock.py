@@ -10,22 +10,29 @@ alerts.
 * daily sales: grouped by sale date, each sale_id counted once. There is no
   watermark: it would follow the greatest date seen, so one sale with a future
   date would close every earlier day. State is a row per day and an id per sale.
-* low-stock alerts: an arrival-ordered rule per pair, kept in
-  ``applyInPandasWithState`` (the newest time seen and the last id handled).
+* low-stock alerts: an arrival-ordered rule per pair. Each micro-batch is
+  compared with the newest time and the last id seen of its pairs, which are
+  kept in a table of their own.
+
+What the streams publish is a keyed log (``streaming.common``), whose readers
+never go back further than its last full copy.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.plans.stock import (LATEST_READINGS_SQL, LOW_STOCK_THRESHOLD, PAIR, READING_ORDER,
-                                   SALES_TOTALS_BY_PAIR_SQL, located_warehouses)
+                                   SALES_TOTALS_BY_PAIR_SQL, at_or_below, located_warehouses)
+from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import Tables
-from shelfwise.streaming.common import batch_log_writer, newest_per_key, read_log, start, stream_table
+from shelfwise.streaming.common import (BATCH_COLUMN, batch_log_writer, keyed_log_writer, newest_before, newest_per_key,
+                                        read_keyed_log, read_log, start, stream_table)
+
+STOCK_LOG = (PAIR, ("inventory_id", "quantity", "created_at"))
+TOTALS_LOG = (PAIR, ("total_units_sold", "total_revenue"))
+DAILY_LOG = (("sale_date",), ("sale_count", "units", "revenue"))
 
 # --- current stock ----------------------------------------------------------
 
@@ -39,14 +46,12 @@ def current_stock_updates(readings: DataFrame) -> DataFrame:
 def start_current_stock(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, trigger: dict | None = None):
     s = stream_table(spark, folder, "inventory", max_files_per_trigger=max_files_per_trigger)
-    return start(current_stock_updates(s), batch_log_writer(target), checkpoint, "update", trigger)
+    return start(current_stock_updates(s), keyed_log_writer(target, *STOCK_LOG), checkpoint, "update", trigger)
 
 
 def published_current_stock(spark: SparkSession, target: str) -> DataFrame:
-    """The published newest reading per pair, compacted from the batch log."""
-    log = read_log(spark, target)
-    latest = newest_per_key(log, PAIR, ["inventory_id", "quantity", "created_at"])
-    return latest.select("inventory_id", "product_id", "warehouse_id", "quantity", "created_at")
+    """The published newest reading per pair."""
+    return read_keyed_log(spark, target, *STOCK_LOG).select("inventory_id", "product_id", "warehouse_id", "quantity", "created_at")
 
 
 # --- running sales totals ------------------------------------------------------
@@ -61,11 +66,11 @@ def sales_total_updates(sales: DataFrame) -> DataFrame:
 def start_sales_totals(spark: SparkSession, folder: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
     s = stream_table(spark, folder, "product_sales", max_files_per_trigger=max_files_per_trigger)
-    return start(sales_total_updates(s), batch_log_writer(target), checkpoint, "update", trigger)
+    return start(sales_total_updates(s), keyed_log_writer(target, *TOTALS_LOG), checkpoint, "update", trigger)
 
 
 def published_sales_totals(spark: SparkSession, target: str) -> DataFrame:
-    return newest_per_key(read_log(spark, target), PAIR, ["total_units_sold", "total_revenue"])
+    return read_keyed_log(spark, target, *TOTALS_LOG)
 
 
 # --- daily sales ----------------------------------------------------------------
@@ -81,77 +86,78 @@ def daily_sales_updates(sales: DataFrame) -> DataFrame:
 def start_daily_sales(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None):
     s = stream_table(spark, folder, "product_sales", max_files_per_trigger=max_files_per_trigger)
-    return start(daily_sales_updates(s), batch_log_writer(target), checkpoint, "update", trigger)
+    return start(daily_sales_updates(s), keyed_log_writer(target, *DAILY_LOG), checkpoint, "update", trigger)
 
 
 def published_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    return newest_per_key(read_log(spark, target), ["sale_date"], ["sale_count", "units", "revenue"])
+    return read_keyed_log(spark, target, *DAILY_LOG)
 
 
 # --- low-stock alerts ---------------------------------------------------------------
 
-ALERT_OUTPUT = "inventory_id long, product_id long, warehouse_id long, quantity int"
-ALERT_STATE = "newest_micros long, last_id long"
-
-
-def _alert_rule(threshold: int):
-    def rule(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        newest, last_id = (state.get if state.exists else (None, None))
-        pdf = pdf.drop_duplicates("inventory_id").sort_values("inventory_id")
-        if last_id is not None:
-            pdf = pdf[pdf["inventory_id"] > last_id]
-        if pdf.empty:
-            return
-        ts = pdf["_micros"].to_numpy(dtype=np.int64)
-        running = np.maximum.accumulate(ts)
-        before = np.concatenate([[np.iinfo(np.int64).min], running[:-1]])
-        if newest is not None:
-            before = np.maximum(before, newest)
-        is_newest = ts >= before
-        qty = pdf["quantity"]
-        alert = is_newest & qty.notna().to_numpy() & (qty.fillna(threshold + 1).to_numpy() <= threshold)
-        state.update((int(max(running[-1], newest if newest is not None else running[-1])),
-                      int(pdf["inventory_id"].iloc[-1])))
-        out = pdf.loc[alert, ["inventory_id", "product_id", "warehouse_id", "quantity"]]
-        if not out.empty:
-            yield out.astype({"inventory_id": "int64", "quantity": "Int32"})
-    return rule
-
-
-def alert_candidates(readings: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Readings that, on arrival, are their pair's newest and at or under the threshold."""
-    staged = readings.select("inventory_id", *PAIR, "quantity", F.unix_micros("created_at").alias("_micros"))
-    return staged.groupBy(*PAIR).applyInPandasWithState(
-        _alert_rule(threshold), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+SEEN_LOG = (PAIR, ("newest_at", "last_id"))
+
+#: Readings are ordered within spans of this many ids, so no task orders a whole pair.
+ID_SPAN = 100_000
+
+
+def unseen_readings(readings: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The ``readings`` with larger ids than those ``seen`` of their pair, each
+    once, with the newest time seen of it (``newest_at``)."""
+    once = readings.dropDuplicates(["inventory_id"])
+    if seen is None:
+        return once.withColumn("newest_at", F.lit(None).cast("timestamp"))
+    seen = seen.select(*[F.col(c).alias(f"_{c}") for c in PAIR], "newest_at", "last_id")
+    joined = once.join(seen, [once[c].eqNullSafe(seen[f"_{c}"]) for c in PAIR], "left")
+    return joined.filter(F.col("last_id").isNull() | (F.col("inventory_id") > F.col("last_id"))).select(
+        *once.columns, "newest_at")
+
+
+def newest_on_arrival(readings: DataFrame, id_span: int = ID_SPAN) -> DataFrame:
+    """The unseen readings that no reading of their pair with a smaller id is newer than."""
+    span = [*PAIR, "span"]
+    rows = readings.withColumn("span", F.floor(F.col("inventory_id") / id_span))
+    in_span = Window.partitionBy(*span).orderBy("inventory_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("in_span", F.max("created_at").over(in_span))
+    earlier = Window.partitionBy(*PAIR).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy(*span).agg(F.max("created_at").alias("newest")).select(
+        *[F.col(c).alias(f"_{c}") for c in span], F.max("newest").over(earlier).alias("in_earlier"))
+    joined = rows.join(spans, [rows[c].eqNullSafe(spans[f"_{c}"]) for c in span])
+    before = F.greatest("newest_at", "in_span", "in_earlier")
+    return joined.filter(before.isNull() | (F.col("created_at") >= before)).select(*readings.columns)
 
 
 def _alert_sink(t: Tables, target: str, threshold: int):
-    write = batch_log_writer(target)
+    write, write_seen = batch_log_writer(f"{target}/alerts"), keyed_log_writer(f"{target}/seen", *SEEN_LOG)
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        log = newest_before(df.sparkSession, f"{target}/seen", batch_id)
+        fresh = unseen_readings(df, newest_per_key(log, *SEEN_LOG) if log is not None else None).checkpoint()
         now = t.reread()  # products and warehouses stored while the stream runs count, too
         products = now.products.select("product_id", "product_name")
-        wh = located_warehouses(now).select("warehouse_id", "warehouse_name", "location_name")
-        rows = df.join(products, "product_id").join(
-            wh.withColumnRenamed("warehouse_id", "wid"), df.warehouse_id == F.col("wid"), "left")
+        wh = located_warehouses(now).select(F.col("warehouse_id").alias("wid"), "warehouse_name", "location_name")
+        low = at_or_below(newest_on_arrival(fresh), threshold)
+        rows = low.join(products, "product_id").join(wh, F.col("warehouse_id") == F.col("wid"), "left")
         write(rows.select("inventory_id", "product_id", "product_name", "quantity",
                           F.lit(threshold).cast("int").alias("threshold"), F.col("wid").alias("warehouse_id"),
                           "warehouse_name", "location_name"), batch_id)
+        write_seen(fresh.groupBy(*PAIR).agg(
+            F.greatest(F.max("created_at"), F.max("newest_at")).alias("newest_at"),
+            F.max("inventory_id").alias("last_id")), batch_id)
     return sink
 
 
 def start_low_stock_alerts(t: Tables, folder: str, target: str, checkpoint: str, threshold: int = LOW_STOCK_THRESHOLD,
                            max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    """Publish an alert for every reading landing in ``folder`` that becomes its
+    pair's newest and is at or under ``threshold``."""
+    checkpoint_dir(t.spark)
     s = stream_table(t.spark, folder, "inventory", max_files_per_trigger=max_files_per_trigger)
-    return start(alert_candidates(s, threshold), _alert_sink(t, target, threshold), checkpoint,
-                 "append", trigger)
+    return start(s, _alert_sink(t, target, threshold), checkpoint, "append", trigger)
 
 
 def published_alerts(spark: SparkSession, target: str) -> DataFrame:
-    log = read_log(spark, target)
-    return log.drop("batch_id")
-
+    return read_log(spark, f"{target}/alerts").drop(BATCH_COLUMN)
 
 
 # Reference SQL: what each stream has published once all input is processed.

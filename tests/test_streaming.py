@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from shelfwise.plans import catalog_load, ingest, insights, stock
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import loads as stream_loads
 from shelfwise.streaming import stock as stream_stock
-from shelfwise.streaming.common import run_to_end
+from shelfwise.streaming.common import keyed_log_writer, newest_before, read_keyed_log, run_to_end
 from tests.oracle import rows_of_spark
 
 
@@ -187,3 +188,26 @@ def test_products_added_while_streams_run_are_known(spark, sf_small, scratch):
         run_to_end(stream_stock.start_low_stock_alerts(t, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"))
     alerts = stream_stock.published_alerts(spark, f"{scratch}/out").collect()
     assert sorted(r.product_id for r in alerts) == sorted((first.product_id, second.product_id))
+
+
+def test_keyed_log_reads_one_folder_however_long_it_ran(spark, scratch):
+    log, rows = f"{scratch}/log", lambda *r: spark.createDataFrame(r, "k string, v long")
+    write = keyed_log_writer(log, ["k"], ["v"], epoch=3)
+    for i in range(8):
+        write(rows(("always", i), (f"batch {i}", i)), i)
+        if i in (3, 4):  # a restart repeats the last micro-batch
+            write(rows(("always", i), (f"batch {i}", i)), i)
+        assert len(newest_before(spark, log, i + 1, epoch=3).select("batch_id").distinct().collect()) <= 3
+    got = read_keyed_log(spark, log, ["k"], ["v"])
+    assert dict(map(tuple, got.collect())) == {"always": 7} | {f"batch {i}": i for i in range(8)}
+    assert all("/epoch=2/" in path for path in got.inputFiles())
+
+
+def test_newest_on_arrival_across_id_spans(spark):
+    """Made-up readings of one pair: times 5, 3, 5, 4, 6, 1 in id order, none seen before or 6 seen."""
+    rows = [(i, 1, None, dt.datetime(2024, 1, day), None) for i, day in enumerate((5, 3, 5, 4, 6, 1))]
+    readings = spark.createDataFrame(rows, "inventory_id long, product_id long, warehouse_id long, "
+                                           "created_at timestamp, newest_at timestamp")
+    ids = lambda df: sorted(r.inventory_id for r in stream_stock.newest_on_arrival(df, id_span=2).collect())
+    assert ids(readings) == [0, 2, 4]
+    assert ids(readings.withColumn("newest_at", F.lit(dt.datetime(2024, 1, 6)))) == [4]
