@@ -3,6 +3,7 @@
     python -m shelfwise list
     python -m shelfwise run current_stock --source /data/retail --output /data/marts/current_stock
     python -m shelfwise run abc_classification --source /data/retail --show 20
+    python -m shelfwise load products --source /data/landed --target /data/retail
     python -m shelfwise stream current_stock --landing /data/landing --target /data/out \
         --checkpoint /data/checkpoints/current_stock --reference /data/retail
 """
@@ -13,7 +14,8 @@ import argparse
 import inspect
 
 from shelfwise import jobs
-from shelfwise.session import build_session
+from shelfwise.plans import catalog_load, contacts, ingest
+from shelfwise.session import build_session, checkpoint_dir
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import loads as stream_loads
 from shelfwise.streaming import stock as stream_stock
@@ -26,6 +28,28 @@ def _jobs() -> dict:
             if fn.__module__ == jobs.__name__ and not name.startswith("_")}
 
 
+def _load_facts(spark, source: str, target: str) -> None:
+    """Minute loads of readings and sales; those that break a rule go to quarantine."""
+    ingest.apply_loads(Tables(spark, source), target)
+
+
+def _load_products(spark, source: str, target: str) -> None:
+    """New products of the landed catalog responses; rejected responses are written beside them."""
+    checkpoint_dir(spark)
+    stored = Tables(spark, target).with_tables(catalog_responses=Tables(spark, source).catalog_responses)
+    catalog_load.load_catalog_products(stored, f"{target}/products", rejected_target=f"{target}/rejected_responses")
+
+
+def _load_managers(spark, source: str, target: str) -> None:
+    """Managers whose sign-ups are admitted."""
+    checkpoint_dir(spark)
+    stored = Tables(spark, target).with_tables(manager_signups=Tables(spark, source).manager_signups)
+    contacts.append_admitted_managers(stored, f"{target}/managers")
+
+
+LOADS = {"facts": _load_facts, "products": _load_products, "managers": _load_managers}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="shelfwise")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -36,6 +60,11 @@ def main(argv=None) -> None:
     run.add_argument("--output", help="write the result here as Parquet (replacing it)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    load = sub.add_parser("load", help="append what landed to the stored tables; a rerun adds nothing")
+    load.add_argument("job", choices=LOADS)
+    load.add_argument("--source", required=True, help="folder of the landed tables")
+    load.add_argument("--target", required=True, help="folder of the stored tables")
+    load.add_argument("--master", help="Spark master, e.g. local[8]")
     stream = sub.add_parser("stream", help="run a streaming job until stopped")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder where new Parquet files land")
@@ -54,6 +83,9 @@ def main(argv=None) -> None:
     if args.command == "stream":
         _stream(spark, args)
         return
+    if args.command == "load":
+        LOADS[args.job](spark, args.source.rstrip("/"), args.target.rstrip("/"))
+        return
     df = table[args.job](spark, args.source)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import as_date, utc_date, week_start
 from shelfwise.operators.ordering import ntile_of, rank_with_prefix
 from shelfwise.plans.stock import LOW_STOCK_THRESHOLD, latest_readings
+from shelfwise.session import stored_once
 from shelfwise.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
@@ -177,6 +178,7 @@ def product_movement(t: Tables, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFram
     units = s.groupBy("product_id").agg(F.sum("units_sold").alias("u"))
     p = t.products.select("product_id").join(units, "product_id", "left").select(
         "product_id", F.coalesce("u", F.lit(0)).cast("bigint").alias("units_30d"))
+    p = stored_once(p)
     movers = rank_with_prefix(p.filter(F.col("units_30d") > 0),
                               [F.col("units_30d").desc(), F.col("product_id").asc()])
     tier = ntile_of(F.col("position"), F.col("row_total"), 3)
@@ -196,6 +198,7 @@ def _trend(t: Tables, period_col: F.Column, name: str, step_days: int) -> DataFr
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("units_sold").alias("units"),
         F.sum("total_revenue").alias("revenue"))
+    per = stored_once(per)
     bounds = per.agg(F.min(name).alias("lo"), F.max(name).alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step_days} DAYS"))).alias(name))
     filled = calendar.join(per, name, "left").select(
@@ -228,6 +231,7 @@ def sale_entry_lag(t: Tables) -> DataFrame:
     s = t.sales("sale_date", "units_sold", "created_at", where=F.col("sale_date").isNotNull())
     g = s.groupBy(F.datediff(utc_date("created_at"), F.col("sale_date")).cast("int").alias("lag_days")).agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("units_sold").cast("bigint").alias("units"))
+    g = stored_once(g)
     total = g.agg(F.sum("sale_count")).scalar()
     return g.select("lag_days", F.col("sale_count").cast("bigint"), "units",
                     (F.col("sale_count") / total).alias("share"))
@@ -319,6 +323,7 @@ def warehouse_performance(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> Da
                  F.coalesce("r", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
                  F.coalesce("q", F.lit(0)).cast("bigint").alias("stock_on_hand"),
                  F.coalesce("low", F.lit(0)).cast("bigint").alias("low_stock_pairs"))
+    j = stored_once(j)
     # dense rank = place of the warehouse's revenue among the distinct revenues
     levels = rank_with_prefix(j.select("revenue").distinct(), [F.col("revenue").desc()])
     ranks = levels.select("revenue", F.col("position").cast("int").alias("revenue_rank"))

@@ -91,9 +91,18 @@ def orphan_references(t: Tables) -> DataFrame:
     add(t.product_suppliers, "product_suppliers", "product_id", "product_id", t.products, "product_id")
     add(t.product_suppliers, "product_suppliers", "product_id", "supplier_id", t.suppliers, "supplier_id")
     for table, row_id in (("inventory", "inventory_id"), ("product_sales", "sale_id")):
-        facts = t.table(table)
-        add(facts, table, row_id, "product_id", t.products, "product_id")
-        add(facts, table, row_id, "warehouse_id", t.warehouse, "warehouse_id")
+        # both references of a fact row are checked together, so the facts are
+        # read once for their distinct values and once for the rows of the orphans
+        both = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value"))
+                         for fk in ("product_id", "warehouse_id")])
+        refs = t.table(table).select(F.lit(table).alias("child_table"), F.col(row_id).alias("row_id"), F.inline(both))
+        parents = reduce(DataFrame.unionByName, [
+            parent.select(F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value"))
+            for parent, fk in ((t.products, "product_id"), (t.warehouse, "warehouse_id"))])
+        values = refs.select("fk_column", "fk_value").dropna().distinct()
+        missing = values.join(parents, ["fk_column", "fk_value"], "left_anti")
+        checks.append(refs.join(missing, ["fk_column", "fk_value"], "left_semi").select(
+            "child_table", "row_id", "fk_column", "fk_value"))
     return reduce(DataFrame.unionByName, checks).distinct()
 
 

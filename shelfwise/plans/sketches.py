@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import bipartite_components
+from shelfwise.session import stored_once
 from shelfwise.sources.tables import Tables
 
 # 2**14 HLL registers: relative standard error about 0.8%, so a 5% error is
@@ -32,10 +33,10 @@ def units_sold_quantiles(t: Tables, accuracy: int = PERCENTILE_ACCURACY) -> Data
     """Exact sale count and approximate median and 90th percentile of units
     per sale, per known product."""
     s = t.sales("product_id", "units_sold", where=F.col("units_sold").isNotNull())
-    s = s.join(t.products.select("product_id"), "product_id", "left_semi")
     g = s.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("sale_count"),
         F.percentile_approx("units_sold", [0.5, 0.9], accuracy).alias("_q"))
+    g = g.join(t.products.select("product_id"), "product_id", "left_semi")
     return g.select("product_id", "sale_count", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"))
 
@@ -44,11 +45,10 @@ def approx_top_sellers(t: Tables, share: float = 0.01) -> DataFrame:
     """Products with at least ``share`` of all sale rows. Counts per product
     are partial aggregates (one row per product and map task cross the
     shuffle), so the exact count costs no more than a sketch here."""
-    s = t.sales("product_id")
-    n = s.agg(F.count(F.lit(1))).scalar()
-    per = s.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("approx_sales"))
-    return per.filter(F.col("approx_sales") >= n * F.lit(share))
+    per = stored_once(t.sales("product_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("approx_sales")))
+    total = per.agg(F.sum("approx_sales")).scalar()
+    return per.filter(F.col("product_id").isNotNull() & (F.col("approx_sales") >= total * F.lit(share)))
 
 
 def supplier_link_components(t: Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -30,6 +30,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """A small summary of large tables, checkpointed because the job reads it
+    more than once and would otherwise scan those tables each time."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_dir(spark).rstrip('/')}/shelfwise/{purpose}-{uuid.uuid4().hex}"
