@@ -1,20 +1,14 @@
 """Benchmark passages in training documents, edited copies included.
 
-The CGK embedding walks over a sequence of words. At each step it writes the
-word it stands on, and a random bit of that word tells whether it moves on. Two
-sequences a few edits apart soon walk in step again, so their embeddings differ
-in few places: edit distance becomes Hamming distance. Sampling some of those
-places gives a locality-sensitive hash, and several walks with samples of their
-own reach the target recall. Windows of documents that share a hash with an
-item are then compared with it exactly, by edit distance in words.
-
-Windows start at every `STRIDE`-th word of a document. Items are embedded from
-each of their first `STRIDE` words, so one window starts in step with any copy.
+A copy within `k` word edits of an item holds at least one of any `k + 1`
+pieces the item is cut into unchanged, as an edit touches one piece at most.
+So the pieces of all items are looked up at every word of the documents, and
+where one is found, the words around it are compared with the whole item by
+edit distance. This finds every copy within the limit, wherever its edits lie.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 import numpy as np
@@ -23,118 +17,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import map_batches
-from shelfwise.llm.words import word_hashes
+from shelfwise.llm.words import run_hashes, word_hashes
 
 WORD = re.compile(r"[^\W_]+")
-STRIDE = 6
 #: Items shorter than this can't be told from common phrases and take no part.
 MIN_WORDS = 10
-#: Places sampled per walk, and how likely each agrees in a copy at the edit limit.
-SAMPLED = 4
-AGREEMENT = 0.75
-RECALL = 0.95
 #: A copy may differ from its item in this share of the item's words.
 EDITS = 0.2
-#: Window lengths, in words, that have samples of their own; longer items use the last.
-SIZES = (5, 7, 10, 14, 20)
 #: Items handled in one pass over the documents.
 BLOCK = 50_000
+#: Places of pieces, and cells of an edit distance table, handled at a time.
+PLACES = 1 << 18
+CELLS = 1 << 20
+#: Stands between texts, and for the words before and after them.
+GAP = np.zeros(1, np.uint64)
 
 
-def walks(recall: float = RECALL) -> int:
-    """How many walks find a copy with probability `recall`."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
-
-
-def signatures(hashes: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-    """One hash per start and window size, from the embedding of the words
-    that begin at each start. `hashes` ends in enough padding for the walk."""
-    random = np.random.default_rng(walk)
-    steps = [round(1.5 * size) for size in SIZES]
-    chosen = [set(random.choice(np.arange(1, n), SAMPLED - 1, replace=False).tolist()) | {0} for n in steps]
-    mixers = random.integers(1, 2**63, steps[-1], np.uint64) * np.uint64(2) + np.uint64(1)
-    out = np.full((len(SIZES), len(starts)), walk + 1, np.uint64)
-    at = starts.copy()
-    for step in range(steps[-1]):
-        word = hashes[at]
-        for row, places in enumerate(chosen):
-            if step in places:
-                out[row] = (out[row] ^ word) * np.uint64(0xD6E8FEB86659FD93)
-                out[row] ^= out[row] >> np.uint64(32)
-        at += ((word * mixers[step]) >> np.uint64(63)).astype(np.int64)
-    return out
-
-
-def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The smallest edit distance between `item` and any run of `text`, and where the run ends."""
-    ahead = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, word in enumerate(item):
+def split_words(text: str) -> np.ndarray:
+    """The hashes of a text's words, in any case."""
+    return word_hashes(WORD.findall(text.lower()))
+
+
+def edit_limit(words: int) -> int:
+    """How many word edits a copy of an item of so many words may have."""
+    return int(EDITS * words)
+
+
+def closest(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the smallest edit distance between the item and any run of
+    the text, and where the first such run ends."""
+    ahead = np.arange(texts.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(texts), len(ahead)), np.int32)
+    for i, word in enumerate(items.T):
         new = np.empty_like(row)
-        new[0] = i + 1
-        new[1:] = np.minimum(row[:-1] + (text != word), row[1:] + 1)
-        row = np.minimum.accumulate(new - ahead) + ahead
-    return int(row.min()), int(row.argmin())
+        new[:, 0] = i + 1
+        new[:, 1:] = np.minimum(row[:, :-1] + (texts != word[:, None]), row[:, 1:] + 1)
+        row = np.minimum.accumulate(new - ahead, axis=1) + ahead
+    return row.min(axis=1), row.argmin(axis=1)
+
+
+def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers `first`, `first + 1`, ... of each row, `counts` of them, in one array."""
+    return np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
 
 
 class Index:
-    """The items of one block: their words, and all signatures in order."""
+    """The items of one block: their words, and the hashes of their pieces in order."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.words = [], []
-        for item, text in items:
-            words = word_hashes(WORD.findall((text or "").lower()))
-            if len(words) >= MIN_WORDS:
-                self.ids.append(item)
-                self.words.append(words)
+        split = [(item, split_words(text)) for item, text in items]
+        split = [(item, words) for item, words in split if len(words) >= MIN_WORDS]
+        self.ids = [item for item, _ in split]
+        self.lengths = np.array([len(words) for _, words in split], np.int64)
+        self.limits = np.array([edit_limit(n) for n in self.lengths.tolist()], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.words = np.concatenate([words for _, words in split] or [GAP])
+        item = np.repeat(np.arange(len(split)), self.limits + 1)
+        number = ranges(np.zeros(len(split), np.int64), self.limits + 1)
+        shift = number * self.lengths[item] // (self.limits[item] + 1)
+        size = (number + 1) * self.lengths[item] // (self.limits[item] + 1) - shift
         self.tables = []
-        padding = np.zeros(2 * SIZES[-1], np.uint64)
-        places = [(i, shift) for i in range(len(self.words)) for shift in range(STRIDE)]
-        joined = np.concatenate([x for w in self.words for x in (w, padding)] or [padding])
-        begins = np.cumsum([0] + [len(w) + len(padding) for w in self.words])
-        starts = np.array([begins[i] + shift for i, shift in places], np.int64)
-        lengths = np.array([len(self.words[i]) - shift for i, shift in places], np.int64)
-        size = np.maximum(np.searchsorted(SIZES, lengths, side="right") - 1, 0)
-        for walk in range(walks()):
-            signs = signatures(joined, starts, walk)[size, np.arange(len(places))] if places else np.zeros(0, np.uint64)
-            # the window size is part of the hash
-            signs = signs + size.astype(np.uint64)
+        for length in np.unique(size).tolist():
+            chosen = np.flatnonzero(size == length)
+            signs = run_hashes(self.words, length)[self.begins[item[chosen]] + shift[chosen]]
             order = np.argsort(signs, kind="stable")
-            ends = np.zeros(1 << 18, bool)  # the last bits of all signatures, to pass over most windows quickly
+            ends = np.zeros(1 << 18, bool)  # the last bits of all hashes, to pass over most words quickly
             ends[signs & np.uint64(len(ends) - 1)] = True
-            self.tables.append((signs[order], np.array(places, np.int64).reshape(-1, 2)[order], ends))
+            self.tables.append((length, signs[order], item[chosen][order], shift[chosen][order], ends))
 
     def search(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text number, item, edits, first word after the copy) of each item found in each text, once."""
-        words = [word_hashes(WORD.findall(t.lower())) for t in texts]
-        padding = np.ones(2 * SIZES[-1], np.uint64)
-        joined = np.concatenate([x for w in words for x in (w, padding)])
-        begins = np.cumsum([0] + [len(w) + len(padding) for w in words])
-        starts = np.concatenate([np.arange(b, b + len(w), STRIDE) for b, w in zip(begins, words)]).astype(np.int64)
-        text_of = np.repeat(np.arange(len(words)), [-(-len(w) // STRIDE) for w in words])
-        candidates = set()
-        for walk, (signs, places, ends) in enumerate(self.tables):
-            found = signatures(joined, starts, walk)
-            for size in range(len(SIZES)):
-                wanted = found[size] + np.uint64(size)
-                near = np.flatnonzero(ends[wanted & np.uint64(len(ends) - 1)])
-                first = np.searchsorted(signs, wanted[near])
-                last = np.searchsorted(signs, wanted[near], side="right")
-                for i, a, b in zip(near.tolist(), first.tolist(), last.tolist()):
-                    for item, shift in places[a:b].tolist():
-                        at = starts[i] - begins[text_of[i]] - shift
-                        candidates.add((int(text_of[i]), item, int(at) // STRIDE))
+        split = [split_words(t) for t in texts]
+        words = np.concatenate([x for w in split for x in (w, GAP)] or [GAP])
+        begins = np.cumsum([0] + [len(w) + 1 for w in split])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, at in candidates:
-            length = len(self.words[item])
-            limit = int(EDITS * length)
-            if best.get((text, item), (length, 0))[0] == 0:
-                continue
-            begin = max(0, at * STRIDE - limit)
-            edits, end = closest(self.words[item], words[text][begin:at * STRIDE + STRIDE + length + 2 * limit])
-            if edits <= limit:
-                best[text, item] = min(best.get((text, item), (length, 0)), (edits, begin + end))
-        return [(text, self.ids[item], *found) for (text, item), found in sorted(best.items())]
+        for length, signs, items, shifts, ends in self.tables:
+            found = run_hashes(words, length)
+            near = np.flatnonzero(ends[found & np.uint64(len(ends) - 1)])
+            first = np.searchsorted(signs, found[near])
+            counts = np.searchsorted(signs, found[near], side="right") - first
+            for part in np.array_split(np.flatnonzero(counts), 1 + counts.sum() // PLACES):
+                piece = ranges(first[part], counts[part])
+                at = np.repeat(near[part], counts[part])
+                text = np.searchsorted(begins, at, side="right") - 1
+                # copies that start close to each other are compared at once
+                start = (at - begins[text] - shifts[piece]) // (self.limits[items[piece]] + 1)
+                for copy in self._compare(words, begins, np.unique(np.stack([text, items[piece], start]), axis=1)):
+                    best[copy[:2]] = min(best.get(copy[:2], copy[2:]), copy[2:])
+        return [(text, self.ids[item], *copy) for (text, item), copy in sorted(best.items())]
+
+    def _compare(self, words: np.ndarray, begins: np.ndarray, places: np.ndarray):
+        """(text, item, edits, end) of the places (text, item, start) that hold a copy within the limit."""
+        lengths = self.lengths[places[1]]
+        for length in np.unique(lengths).tolist():
+            limit = edit_limit(length)
+            width = length + 3 * limit + 1
+            same = places[:, lengths == length]
+            for text, item, start in np.array_split(same, 1 + same.shape[1] * width // CELLS, axis=1):
+                start = start * (limit + 1) - limit
+                at = (begins[text] + start)[:, None] + np.arange(width)
+                inside = (at >= begins[text][:, None]) & (at < begins[text + 1][:, None])
+                around = np.where(inside, words[np.where(inside, at, 0)], GAP)
+                edits, end = closest(self.words[self.begins[item][:, None] + np.arange(length)], around)
+                near = edits <= limit
+                yield from zip(*(x[near].tolist() for x in (text, item, edits, start + end)))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

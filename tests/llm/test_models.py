@@ -105,3 +105,39 @@ def test_benchmark_copies_with_edits(spark):
     left = {r.doc_id for r in decontaminate.drop_contaminated(df, benchmark).collect()}
     assert left == {r[0] for r in [*docs, (500,), (501,)]} - {d for d, _ in found}
     assert decontaminate.find_items(df, benchmark.limit(0)).count() == 0
+
+
+def nearest_run(item, text):
+    """The smallest edit distance between `item` and any run of `text`, and where the first such run ends."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        old, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(old[j - 1] + (word != other), old[j] + 1, row[j - 1] + 1))
+    return min(row), row.index(min(row))
+
+
+def edited(rng, words, edits, within):
+    """`words` after so many changes, insertions and removals among the first `within` words."""
+    out = [[w] for w in words]
+    for i, place in enumerate(rng.sample(range(within), edits)):
+        out[place] = [["changed"], [], ["added", words[place]]][i % 3]
+    return [w for part in out for w in part]
+
+
+def found_copies(spark, items, docs):
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    return {tuple(r) for r in decontaminate.find_items(df, benchmark).collect()}
+
+
+def test_every_copy_up_to_the_edit_limit_is_found(spark):
+    rng = random.Random(7)
+    items = [sentence(rng, "xa", n).split() for n in range(12, 60, 4)]
+    docs = []
+    for item in items * 5:
+        before, after = (sentence(rng, "xb", rng.randint(0, 30)).split() for _ in range(2))
+        docs.append(before + edited(rng, item, len(item) // 5 + len(docs) % 2, len(item)) + after)
+    expected = {(d, i, *nearest_run(item, doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    expected = {row for row in expected if row[2] <= len(items[row[1]]) // 5}
+    assert len(expected) >= 30 and found_copies(spark, items, docs) == expected
