@@ -141,3 +141,11 @@ def test_every_copy_up_to_the_edit_limit_is_found(spark):
     expected = {(d, i, *nearest_run(item, doc)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
     expected = {row for row in expected if row[2] <= len(items[row[1]]) // 5}
     assert len(expected) >= 30 and found_copies(spark, items, docs) == expected
+
+
+def test_copies_edited_in_one_place_only_are_found(spark):
+    """All edits lie in the first 20 words; the rest of a long item is intact."""
+    rng = random.Random(8)
+    items = [sentence(rng, "xa", n).split() for n in range(40, 60)]
+    docs = [edited(rng, item, len(item) // 5, 20) for item in items]
+    assert {(i, i) for i in range(20)} <= {row[:2] for row in found_copies(spark, items, docs)}
