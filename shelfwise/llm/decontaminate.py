@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import map_batches
 from shelfwise.llm.words import run_hashes, word_hashes
 
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese. Each is a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                      "\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 WORD = re.compile(r"[^\W_]+")
-#: Items shorter than this can't be told from common phrases and take no part.
-MIN_WORDS = 10
 #: A copy may differ from its item in this share of the item's words.
 EDITS = 0.2
+#: Shorter items, edited, can't be told from common phrases: only exact copies count.
+MIN_EDITED = 8
 #: Items handled in one pass over the documents.
 BLOCK = 50_000
 #: Places of pieces, and cells of an edit distance table, handled at a time.
@@ -35,12 +38,12 @@ GAP = np.zeros(1, np.uint64)
 
 def split_words(text: str) -> np.ndarray:
     """The hashes of a text's words, in any case."""
-    return word_hashes(WORD.findall(text.lower()))
+    return word_hashes(WORD.findall(UNSPACED.sub(r" \g<0> ", text.lower())))
 
 
 def edit_limit(words: int) -> int:
     """How many word edits a copy of an item of so many words may have."""
-    return int(EDITS * words)
+    return int(EDITS * words) if words >= MIN_EDITED else 0
 
 
 def closest(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +69,7 @@ class Index:
 
     def __init__(self, items: list[tuple[int, str]]):
         split = [(item, split_words(text)) for item, text in items]
-        split = [(item, words) for item, words in split if len(words) >= MIN_WORDS]
+        split = [(item, words) for item, words in split if len(words)]
         self.ids = [item for item, _ in split]
         self.lengths = np.array([len(words) for _, words in split], np.int64)
         self.limits = np.array([edit_limit(n) for n in self.lengths.tolist()], np.int64)
@@ -128,9 +131,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     document, with the number of word edits between them and the document's
     word after which the closest copy ends.
 
-    Letters and digits make words, in any case. Items with a null id, a null
-    text or under `MIN_WORDS` words are never found. Repeated items are found
-    each, repeated documents a row each. Documents without a copy have no row.
+    Letters and digits make words, in any case. Items under `MIN_EDITED` words
+    are found where exactly their words follow each other; items with a null
+    id, a null text or no word are never found. Repeated items are found each,
+    repeated documents a row each. Documents without a copy have no row.
     Only doc_id, item_id and the texts are read. The items are passed in blocks
     of `BLOCK`, with one pass over the documents for each.
     """

@@ -149,3 +149,13 @@ def test_copies_edited_in_one_place_only_are_found(spark):
     items = [sentence(rng, "xa", n).split() for n in range(40, 60)]
     docs = [edited(rng, item, len(item) // 5, 20) for item in items]
     assert {(i, i) for i in range(20)} <= {row[:2] for row in found_copies(spark, items, docs)}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Yes", "what is the capital of France", "one two three four five six seven eight", "北京是中国的首都吗请回答", "東京タワーの高さ"]
+    benchmark = spark.createDataFrame(list(enumerate([*items, "", "?!"])), "item_id long, text string")
+    docs = ["He asked: what is the capital of France?", "what is a capital of France", "one two three four 5 six seven eight",
+            "问题：北京是中国首都吗请回答。", "昨日、東京タワーの高さを調べた", "eyes, yesterday", "no, YES!", "東京の高さ"]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_items(df, benchmark).collect()}
+    assert got == {(0, 1, 0), (2, 2, 1), (3, 3, 1), (4, 4, 0), (6, 0, 0)}
