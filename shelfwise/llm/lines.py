@@ -1,7 +1,7 @@
 """Boilerplate lines by how common they are on their own site.
 
 A line is boilerplate on a host if more than `max_share` of the host's pages
-hold it, and at least `min_pages` do. Exact copies of a page count once, so a
+hold it, and at least `min_pages` do: a line on a single page repeats nothing. Exact copies of a page count once, so a
 page is not boilerplate for being mirrored. Counts are summed before they are
 shuffled, and each host's boilerplate is a short list: a page of n lines can
 add at most n / `max_share` lines to it.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import BROADCAST_ROWS
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 
 def boilerplate(pages: DataFrame, host: str, text: str, max_share: float = MAX_SHARE,

@@ -103,3 +103,11 @@ def test_boilerplate_is_relative_to_its_host(spark):
     assert got["a", "page 3\n\nend 3", 1] == 1 and got["b", "page 0\nMenu", 0] == 1
     assert got["a", "copied line", 0] == 9 and got["a", None, 0] == 1 and got[None, "Menu", 0] == 1
     assert sum(got.values()) == len(pages)
+
+
+def test_boilerplate_share_holds_on_small_hosts(spark):
+    """Three of 50 pages are above the share, two are not; a host of one page has no boilerplate."""
+    pages = [("a", f"page {i}" + "\nMenu" * (i < 3) + "\nrare" * (i < 2)) for i in range(50)] + [("b", "alone")]
+    df = spark.createDataFrame(pages, "host string, text string")
+    got = {(r.host, r.text) for r in lines.drop_boilerplate(df, "host", "text").collect()}
+    assert got == {(h, t.replace("\nMenu", "")) for h, t in pages}
