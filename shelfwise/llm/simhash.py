@@ -53,13 +53,14 @@ def simhash(text: bytes | None, words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(starts)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every document as a signed long."""
+def fingerprints(docs: DataFrame, words: int = 3, *carried: str) -> DataFrame:
+    """(doc_id, bits): the fingerprint of every document as a signed long, then the long columns `carried`."""
     def hashed(batch: pa.RecordBatch) -> dict:
         found = np.array([simhash(t, words) for t in utf8(batch.column("text"))], np.uint64)
-        return {"doc_id": batch.column("doc_id"), "bits": found.view(np.int64)}
+        return {"doc_id": batch.column("doc_id"), "bits": found.view(np.int64), **{c: batch.column(c) for c in carried}}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), hashed, "doc_id long, bits long")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", *carried), hashed,
+                       ", ".join(["doc_id long", "bits long", *[f"{c} long" for c in carried]]))
 
 
 def local_groups(bits: np.ndarray, radius: int, tile: int = 512) -> np.ndarray:
@@ -171,7 +172,21 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFra
 
 
 def one_per_group(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of `docs` without near duplicates: of each group the document
-    with the smallest doc_id stays. Rows without doc_id stay."""
-    copies = near_duplicates(docs, words, radius).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` without near duplicates: exactly one row of each group
+    stays, one with the group's smallest doc_id. A row without doc_id stays only
+    if no row of its group has one."""
+    checkpoint_dir(docs.sparkSession)
+    # rows are told apart by id and text, as ids may repeat or be missing
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    prints = fingerprints(keyed, words, "_row").checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    heads = prints.groupBy("bits").agg(F.min(first).alias("first")).withColumn("node", F.col("bits")).checkpoint()
+    groups = bipartite_components(near_links(heads, radius), "node", "hub")
+    kept = (heads.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("group"))
+            .agg(F.min("first").alias("first")).select("first._row").checkpoint())
+    left = keyed.join(prints.select("_row").join(kept, "_row", "left_anti"), "_row", "left_anti")
+    repeated = prints.groupBy("_row").count().filter("count > 1").join(kept, "_row", "left_semi").select("_row").checkpoint()
+    if not repeated.isEmpty():
+        once = left.join(repeated, "_row", "left_anti")
+        left = once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return left.select(docs.columns)

@@ -56,6 +56,16 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect() if r.doc_id is not None} == expected
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows that share an id, have none, or are repeated whole."""
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(400)], k=80)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a.upper()), (2, a), (None, a), (None, b), (None, b), (None, b.upper()), (1, c), (7, d), (7, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text.lower()) for r in simhash.one_per_group(df).collect())
+    assert kept == Counter([(1, a), (None, b), (1, c), (7, d)])
+
+
 def test_crowded_buckets_lose_no_link(spark):
     """With buckets split into tiny parts, the groups are the same."""
     rng = np.random.default_rng(3)
