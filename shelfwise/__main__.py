@@ -14,7 +14,7 @@ import argparse
 import inspect
 
 from shelfwise import jobs
-from shelfwise.plans import catalog_load, contacts, ingest
+from shelfwise.plans import catalog_load, contacts, ingest, stock_refresh
 from shelfwise.session import build_session, checkpoint_dir
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import loads as stream_loads
@@ -47,7 +47,12 @@ def _load_managers(spark, source: str, target: str) -> None:
     contacts.append_admitted_managers(stored, f"{target}/managers")
 
 
-LOADS = {"facts": _load_facts, "products": _load_products, "managers": _load_managers}
+def _load_whole(spark, source: str, target: str) -> None:
+    """Whole minute loads, stored beside the target's tables, and the stock mart that follows them."""
+    stock_refresh.store_and_refresh(Tables(spark, source).store_loads, Tables(spark, target), f"{target}/loads")
+
+
+LOADS = {"whole": _load_whole, "facts": _load_facts, "products": _load_products, "managers": _load_managers}
 
 
 def main(argv=None) -> None:

@@ -35,9 +35,11 @@ def as_date(value) -> Column:
 
 
 def as_utc_timestamp(value) -> Column:
-    """A timestamp literal for a UTC instant given as a datetime or ISO string."""
+    """A timestamp literal for a UTC instant given as a datetime, date or ISO string."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.combine(value, _dt.time())
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
     return F.lit(value)

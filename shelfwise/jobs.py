@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (aging, alerts, balance, catalog, catalog_load, contacts, daily, history, ingest, insights,
-                             quality, sketches, stock)
+                             purchasing, quality, sketches, stock, stock_refresh, store_load)
 from shelfwise.session import work_dir
 from shelfwise.streaming import loads as stream_loads
 from shelfwise.streaming import stock as stream_stock
@@ -137,6 +137,21 @@ def stock_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return balance.stock_transfer_plan(_t(spark, source_dir))
 
 
+def stock_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units on hand per pair and age band, first in, first out."""
+    return balance.stock_age(_t(spark, source_dir))
+
+
+def purchase_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier to reorder each selling pair from, by price and delivery time."""
+    return purchasing.purchase_plan(_t(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each product will sell in the four weeks from 2024-05-01."""
+    return purchasing.demand_forecast(_t(spark, source_dir))
+
+
 def catalog_price_shortfall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product, sales as charged against the catalogue price of their day."""
     return balance.catalog_price_shortfall(_t(spark, source_dir))
@@ -359,6 +374,26 @@ def batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.batch_ingest(_t(spark, source_dir))
 
 
+def store_load_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all waiting whole loads (in a new folder under the session's
+    checkpoint folder); per load its status, reasons and rows added."""
+    t = _t(spark, source_dir)
+    return store_load.store_loads(t.store_loads, t, work_dir(spark, "loads"))
+
+
+def store_load_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings and sales that whole loads added, joined back to their stored parents."""
+    t, root = _t(spark, source_dir), work_dir(spark, "loads")
+    store_load.store_loads(t.store_loads, t, root)
+    return store_load.loaded_facts(t, root)
+
+
+def stock_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store all waiting loads, refresh the stock mart, and report the pairs they touched."""
+    t = _t(spark, source_dir)
+    return stock_refresh.store_and_refresh(t.store_loads, t, work_dir(spark, "loads"))
+
+
 def partitioned_table_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales table read in eight parallel id slices."""
     return ingest.partitioned_table_read(_t(spark, source_dir))

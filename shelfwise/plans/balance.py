@@ -7,24 +7,26 @@ ordering window here is cut by day or runs over rows already summed up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import utc_date
+from shelfwise.functions.dates import aging_bucket, as_date, utc_date
 from shelfwise.functions.money import line_amount, parse_price
 from shelfwise.functions.text import format_sku
+from shelfwise.plans.aging import DEFAULT_AS_OF
 from shelfwise.plans.catalog import RECORDS_CTE
 from shelfwise.plans.stock import LATEST_READINGS_SQL, LOW_STOCK_THRESHOLD, PAIR, latest_readings
 from shelfwise.sources import catalog as src_catalog
 from shelfwise.sources.tables import Tables
 
 
-def stock_reconciliation(t: Tables) -> DataFrame:
-    """Per pair with two readings or more: units received, and units missing
-    that sales do not explain.
+def _supplied_days(t: Tables, sold: Column) -> DataFrame:
+    """Per pair and day with a reading or sale: its ``readings``, the ``first``
+    and ``last`` of them (with ``supplied``, the stock plus everything sold so
+    far), and the units ``received`` and ``missing`` between readings of the
+    day and ``overnight``, since the last reading of an earlier day.
 
-    What a pair was ever supplied with is its stock plus everything sold so
-    far. Between two readings a rise of that sum was received, a fall is
+    Between two readings a rise of ``supplied`` was received, a fall is
     missing. Readings without a quantity are left out; of readings at the same
     instant the largest id counts. The sums run within each day first, then
     over one row per pair and day.
@@ -34,7 +36,7 @@ def stock_reconciliation(t: Tables) -> DataFrame:
     readings = t.inventory.filter(paired & F.col("quantity").isNotNull()).select(
         *PAIR, "created_at", F.struct("inventory_id", "quantity").alias("reading"), F.lit(0).alias("units"))
     sales = t.sales("product_id", "warehouse_id", "units_sold", "created_at", where=paired).select(
-        *PAIR, "created_at", F.lit(None).alias("reading"), F.coalesce("units_sold", F.lit(0)).alias("units"))
+        *PAIR, "created_at", F.lit(None).alias("reading"), sold.alias("units"))
     day = [*PAIR, "day"]
     moments = (readings.unionByName(sales).withColumn("day", utc_date("created_at")).groupBy(*day, "created_at")
                .agg(F.max("reading")["quantity"].alias("quantity"), F.sum("units").alias("units")))
@@ -54,7 +56,13 @@ def stock_reconciliation(t: Tables) -> DataFrame:
         days = days.withColumn(end, F.when(F.col(end).isNotNull(), F.col(end).withField(
             "supplied", F.col(end)["supplied"] + F.col("sold_before"))))
     overnight = F.col("first.supplied") - F.last("last", ignorenulls=True).over(before)["supplied"]
-    days = days.withColumn("overnight", overnight)
+    return days.withColumn("overnight", overnight)
+
+
+def stock_reconciliation(t: Tables) -> DataFrame:
+    """Per pair with two readings or more: units received, and units missing
+    that sales do not explain."""
+    days = _supplied_days(t, F.coalesce("units_sold", F.lit(0)))
 
     def total(within: str, sign: int):
         return F.sum(F.coalesce(within, F.lit(0)) + F.greatest(F.lit(sign) * F.coalesce("overnight", F.lit(0)), F.lit(0)))
@@ -69,6 +77,27 @@ def stock_reconciliation(t: Tables) -> DataFrame:
         F.col("received").alias("units_received"), F.col("missing").alias("units_missing"))
 
 
+def stock_age(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long the units on hand have been stored, first in, first out: per
+    pair and age band, the units of the last reading that arrived then.
+
+    Units arrive with a pair's first reading and whenever stock rises by more
+    than sales explain. The oldest leave first, so what is left came last: going
+    back day by day, each day's arrivals are on hand until the last quantity is
+    used up. Units of a day share an age, so one row per pair and day suffices.
+    """
+    days = _supplied_days(t, F.greatest(F.coalesce("units_sold", F.lit(0)), F.lit(0))).filter("readings > 0")
+    arrived = F.coalesce("received", F.lit(0)) + F.greatest(F.coalesce("overnight", F.col("first.quantity")), F.lit(0))
+    days = days.select(*PAIR, "day", F.col("last.quantity").cast("long").alias("quantity"), arrived.alias("arrived"))
+    back = Window.partitionBy(*PAIR).orderBy(F.desc("day"))
+    days = days.withColumn("on_hand", F.first("quantity").over(back)).withColumn(
+        "later", F.sum("arrived").over(back) - F.col("arrived"))
+    left = F.least("arrived", F.col("on_hand") - F.col("later"))
+    band = aging_bucket(F.date_diff(as_date(as_of), F.col("day")))
+    return days.withColumn("units", left).filter("units > 0").groupBy(*PAIR, band.alias("aging_bucket")).agg(
+        F.sum("units").cast("long").alias("units_on_hand"))
+
+
 def stock_transfer_plan(t: Tables, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """Transfers that lift low stock just above ``threshold`` from what other
     warehouses hold beyond it.
@@ -189,3 +218,23 @@ SELECT product_id, count(*) AS sales_compared, CAST(sum(charged) AS DECIMAL(31,2
        CAST(sum(at_catalog) - sum(charged) AS DECIMAL(31,2)) AS shortfall
 FROM c GROUP BY product_id
 """
+
+STOCK_AGE_SQL = """
+WITH r AS (SELECT product_id, warehouse_id, created_at, arg_max(quantity, inventory_id) AS quantity FROM inventory
+           WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2, 3),
+i AS (SELECT *, lag(created_at) OVER w AS since, lag(quantity) OVER w AS earlier FROM r
+      WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY created_at)),
+s AS (SELECT DISTINCT * FROM product_sales),
+a AS (SELECT i.product_id, i.warehouse_id, i.created_at, i.quantity,
+             greatest(i.quantity - coalesce(i.earlier, 0) + coalesce(sum(greatest(s.units_sold, 0)), 0), 0) AS arrived
+      FROM i LEFT JOIN s ON s.product_id = i.product_id AND s.warehouse_id = i.warehouse_id
+       AND s.created_at > i.since AND s.created_at <= i.created_at
+      GROUP BY i.product_id, i.warehouse_id, i.created_at, i.quantity, i.earlier),
+f AS (SELECT *, first_value(quantity) OVER w AS on_hand, sum(arrived) OVER w - arrived AS later FROM a
+      WINDOW w AS (PARTITION BY product_id, warehouse_id ORDER BY created_at DESC)),
+u AS (SELECT *, least(arrived, on_hand - later) AS units,
+             date_diff('day', CAST(created_at AS DATE), DATE '2024-07-01') AS age FROM f)
+SELECT product_id, warehouse_id, CASE WHEN age <= 30 THEN '0–30 Days' WHEN age <= 60 THEN '31–60 Days'
+       WHEN age <= 90 THEN '61–90 Days' ELSE '90+ Days' END AS aging_bucket, CAST(sum(units) AS BIGINT) AS units_on_hand
+FROM u WHERE units > 0 GROUP BY 1, 2, 3
+"""

@@ -161,9 +161,12 @@ def abc_classification(t: Tables, cuts: tuple[float, float] = (0.80, 0.95)) -> D
     rev = rev.select("product_id", F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
     ranked = rank_with_prefix(rev, [F.col("revenue").desc(), F.col("product_id").asc()], sums=["revenue"])
     before, total = F.col("before_revenue"), F.col("total_revenue")
-    a_cut = F.lit(str(cuts[0])).cast("decimal(4,3)")
-    b_cut = F.lit(str(cuts[1])).cast("decimal(4,3)")
-    cls = (F.when(before < total * a_cut, "A").when(before < total * b_cut, "B").otherwise("C"))
+    a_cut, b_cut = (F.lit(str(cut)).cast("decimal(4,3)") for cut in cuts)
+
+    def share_below(cut):  # before / total < cut without rounding; a share of no revenue is 0
+        return F.when(total > 0, before < total * cut).when(total < 0, before > total * cut).otherwise(F.lit(True))
+
+    cls = F.when(share_below(a_cut), "A").when(share_below(b_cut), "B").otherwise("C")
     share = F.when(total != 0, before.cast("double") / total.cast("double")).otherwise(F.lit(0.0))
     return ranked.select("product_id", "revenue", F.col("position").alias("revenue_rank"),
                          share.alias("share_before"), cls.alias("abc_class"))

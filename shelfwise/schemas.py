@@ -57,6 +57,24 @@ MANAGER_SIGNUPS = _schema(("signup_id", _L), ("submitted_at", _TS), ("role", _S)
 ALERT_REQUESTS = _schema(
     ("request_id", _L), ("manager_id", _L), ("role", _S), ("requested_at", _TS))
 
+def _rows_of(*fields):
+    return T.ArrayType(_schema(*fields))
+
+
+STORE_LOADS = _schema(
+    ("load_id", _L), ("loaded_at", _TS), ("locations", T.ArrayType(_S)),
+    ("warehouses", _rows_of(("warehouse_name", _S), ("warehouse_address", _S), ("location_name", _S))),
+    ("suppliers", _rows_of(("supplier_name", _S), ("supplier_address", _S))),
+    ("products", _rows_of(("sku", _S), ("product_name", _S), ("category", _S), ("cost_price", MONEY),
+                          ("selling_price", MONEY), ("unit", _S), ("lead_time", _I))),
+    ("links", _rows_of(("sku", _S), ("supplier_name", _S))),
+    ("readings", _rows_of(("sku", _S), ("warehouse_name", _S), ("quantity", _I))),
+    ("sales", _rows_of(("sku", _S), ("warehouse_name", _S), ("sale_date", _D), ("units_sold", _I))))
+
+SUPPLIER_OFFERS = _schema(
+    ("offer_id", _L), ("product_id", _L), ("supplier_id", _L), ("offered_at", _TS), ("unit_cost", MONEY),
+    ("lead_time", _I))
+
 TABLES = {
     "warehouse_locations": WAREHOUSE_LOCATIONS,
     "warehouse": WAREHOUSE,
@@ -69,6 +87,8 @@ TABLES = {
     "managers": MANAGERS,
     "manager_signups": MANAGER_SIGNUPS,
     "alert_requests": ALERT_REQUESTS,
+    "store_loads": STORE_LOADS,
+    "supplier_offers": SUPPLIER_OFFERS,
 }
 
 # Identifier of a stored row in each fact table; rows repeating it are copies.

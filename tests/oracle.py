@@ -11,7 +11,7 @@ import duckdb
 
 RETAIL_TABLES = ("warehouse_locations", "warehouse", "suppliers", "products", "product_suppliers",
                  "inventory", "product_sales", "catalog_responses", "managers", "manager_signups",
-                 "alert_requests")
+                 "alert_requests", "supplier_offers")
 
 
 def data_root() -> str:

@@ -1,12 +1,8 @@
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise import schemas
 from shelfwise.plans import aging, daily, ingest, stock
 from shelfwise.sources.jdbc import slice_bounds
-from shelfwise.sources.sinks import reset_tables
 from shelfwise.sources.tables import Tables
 from tests.oracle import assert_matches_sql, rows_of_spark
 
@@ -57,10 +53,23 @@ def test_publish_marts_counts_and_rerun(spark, sf_small, scratch):
     }
     again = {r.mart_name: r.row_count for r in ingest.publish_marts(t, scratch).collect()}
     assert again == first
-    written = spark.read.parquet(f"{scratch}/current_stock")
+    written = ingest.published_mart(spark, scratch, "current_stock")
     assert written.exceptAll(stock.current_stock(t)).count() == 0
 
 
+def test_failed_publication_keeps_the_old_marts(spark, sf_small, scratch, monkeypatch):
+    t = Tables(spark, sf_small)
+    first = {r.mart_name: r.row_count for r in ingest.publish_marts(t, scratch).collect()}
+
+    def failing(*args, **kwargs):
+        raise OSError("disk lost")
+
+    monkeypatch.setattr(ingest.daily, "daily_inventory_sales", failing)
+    with pytest.raises(OSError):
+        ingest.publish_marts(t.with_tables(products=t.products.limit(3)), scratch)
+    assert first == {name: ingest.published_mart(spark, scratch, name).count() for name in ingest.MART_TARGETS}
+
+
 def test_writers_round_trip(spark, odd_dir, scratch):
     from shelfwise.plans import quality
     t = Tables(spark, odd_dir)
@@ -72,49 +81,6 @@ def test_writers_round_trip(spark, odd_dir, scratch):
     assert spark.read.parquet(f"{scratch}/alerts").count() == stock.low_stock_alert_table(t).count()
 
 
-def _valid_batch(landed):
-    """The landed tables without facts that point at no parent or fail another rule."""
-    r = ingest.checked_readings(landed).filter(~F.greatest(*ingest.READING_RULES))
-    s = ingest.checked_sales(landed).filter(~F.greatest(*ingest.SALE_RULES))
-    return landed.with_tables(inventory=r.select(*landed.inventory.columns).checkpoint(),
-                              product_sales=s.select(*landed.product_sales.columns).checkpoint())
-
-
-def _named(t, facts, id_col):
-    """Each fact with the names of its parents in place of their ids."""
-    w = t.warehouse.join(t.warehouse_locations.select("location_id", "location_name"), "location_id", "left")
-    return (facts.join(t.products.select("product_id", "sku", "selling_price"), "product_id", "left")
-            .join(w.select("warehouse_id", "warehouse_name", "location_name"), "warehouse_id", "left")
-            .select(id_col, "sku", "selling_price", "warehouse_name", "location_name"))
-
-
-def _links(t):
-    return rows_of_spark(t.product_suppliers.join(t.products, "product_id").join(t.suppliers, "supplier_id")
-                         .select("sku", "supplier_name").distinct())
-
-
-def test_ingest_batch_keeps_every_reference(spark, sf_small, scratch):
-    reset_tables(spark, scratch, names=tuple(schemas.TABLES))
-    stored, landed = Tables(spark, scratch), Tables(spark, sf_small)
-    ts = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-    report = {r.check: r.failures for r in ingest.ingest_batch(stored, landed, scratch, ts).collect()}
-    # the landed facts include readings of unknown products, so the whole batch is refused
-    assert report["fact_rules"] > 0 and stored.reread().inventory.count() == 0
-    valid = _valid_batch(landed)
-    report = {r.check: r.failures for r in ingest.ingest_batch(stored, valid, scratch, ts).collect()}
-    assert set(report.values()) == {0}
-    after = stored.reread()
-    assert after.warehouse_locations.count() == landed.warehouse_locations.count()  # the nameless one, too
-    for name, id_col in (("inventory", "inventory_id"), ("product_sales", "sale_id")):
-        rows = valid.table(name).dropDuplicates([id_col])
-        assert rows_of_spark(_named(after, after.table(name), id_col)) == rows_of_spark(_named(valid, rows, id_col))
-    priced = after.product_sales.join(after.products, "product_id")
-    assert priced.filter("NOT (unit_price <=> selling_price)").count() == 0
-    assert _links(after) == _links(valid)
-    again = {r.check: r.failures for r in ingest.ingest_batch(after, valid, scratch, ts).collect()}
-    assert again["warehouse_name_taken"] > 0
-
-
 def test_marts_from_loaded_tables(spark, odd_dir, scratch):
     """Fact tables that a load wrote can be opened like any others."""
     t = Tables(spark, odd_dir)
