@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, language, lines, neighbours, simhash, substrings, tokenfile, toxicity
+from shelfwise.llm import bpe, decontaminate, language, lines, neighbours, simhash, substrings, tokenfile, topk, toxicity
 from shelfwise.llm.common import read, sized_broadcast
 from shelfwise.session import checkpoint_dir, work_dir
 
@@ -77,6 +77,11 @@ def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     return neighbours.nearest(read(spark, source, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def embedding_top_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The 5 highest scoring vectors of every 50th embedding, exactly."""
+    return topk.top_k(read(spark, source, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """The toxicity of every document, by a classifier that never saw the held-out fifth's labels."""
     docs = read(spark, source, "documents")
