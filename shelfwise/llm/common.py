@@ -41,6 +41,14 @@ def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordB
         yield batch.slice(first)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of `df` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
                 by: str | None = None, size: int = 1 << 20) -> DataFrame:
     """Apply `function` to the Arrow batches of `df`. It returns the columns

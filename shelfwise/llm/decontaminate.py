@@ -10,13 +10,16 @@ edit distance. This finds every copy within the limit, wherever its edits lie.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import map_batches
+from shelfwise.llm.common import map_batches, slices
 from shelfwise.llm.words import run_hashes, word_hashes
 
 #: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese. Each is a word.
@@ -138,17 +141,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Only doc_id, item_id and the texts are read. The items are passed in blocks
     of `BLOCK`, with one pass over the documents for each.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().orderBy("item_id", "text").toLocalIterator()
-    block, out = [], None
-    for item, text in items:
-        block.append((item, text))
-        if len(block) == BLOCK:
-            out, block = _with(out, _search(docs, block)), []
-    return _with(out, _search(docs, block)) if block or out is None else out
+    return reduce(DataFrame.unionByName, [_search(docs, block) for block in _blocks(benchmark)])
 
 
-def _with(first: DataFrame | None, second: DataFrame) -> DataFrame:
-    return second if first is None else first.unionByName(second)
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items with id and text, in blocks of `BLOCK`; one empty block if there are none."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().orderBy("item_id", "text").toLocalIterator()
+    block = list(islice(items, BLOCK))
+    yield block
+    while block := list(islice(items, BLOCK)):
+        yield block
 
 
 def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
@@ -165,6 +167,23 @@ def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` in which no benchmark item is found. Rows without doc_id stay."""
-    found = find_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` in which no benchmark item is found, with all their
+    columns. Each row is judged by its own text, so ids may be null or repeat;
+    rows without a text stay."""
+    for block in _blocks(benchmark):
+        docs = _without(docs, block)
+    return docs
+
+
+def _without(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(Index(items))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text", 1 << 20):
+                kept = np.ones(batch.num_rows, bool)
+                for text, *_ in shared.value.search([t or "" for t in batch.column("text").to_pylist()]):
+                    kept[text] = False
+                yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(clean, docs.schema)

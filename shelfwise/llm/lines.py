@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import BROADCAST_ROWS
+from shelfwise.llm.common import BROADCAST_ROWS, unused
 
 MAX_SHARE = 0.05
 MIN_PAGES = 2
@@ -40,15 +40,16 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str, max_share: float =
     like the two counts are replaced.
     """
     found = boilerplate(pages, host, text, max_share, min_pages).checkpoint()
-    lists = found.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_drop"))
+    site, drop, rest = (unused(pages, name) for name in ("_site", "_drop", "_rest"))
+    lists = found.groupBy(F.col("host").alias(site)).agg(F.collect_list("line").alias(drop))
     if found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         lists = F.broadcast(lists)
-    joined = pages.join(lists, F.col(host) == F.col("_host"), "left")
+    joined = pages.join(lists, F.col(host) == F.col(site), "left")
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_drop", F.xxhash64(line)))
-    kept = F.when(F.col("_drop").isNull(), lines).otherwise(kept)
+    kept = F.filter(lines, lambda line: ~F.array_contains(drop, F.xxhash64(line)))
+    kept = F.when(F.col(drop).isNull(), lines).otherwise(kept)
     columns = [c for c in pages.columns if c not in ("n_lines", "n_dropped")]
-    return joined.withColumn("_kept", kept).select(
-        *[F.array_join("_kept", "\n").alias(c) if c == text else F.col(c) for c in columns],
+    return joined.withColumn(rest, kept).select(
+        *[F.array_join(rest, "\n").alias(c) if c == text else F.col(c) for c in columns],
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size(lines) - F.size(rest), F.lit(0)).cast("long").alias("n_dropped"))

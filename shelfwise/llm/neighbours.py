@@ -90,10 +90,12 @@ class Forest:
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, embedding) of the vectors that can take part: with an id, not
-    null or zero, and without null or non-finite components."""
+    null or zero, and without null or non-finite components. Rows repeating a
+    vec_id count once, the one with the smallest vector."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).groupBy("vec_id").agg(
+        F.min("embedding").alias("embedding"))
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, share: float = SHARE) -> DataFrame:

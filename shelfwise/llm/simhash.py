@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import map_batches, sized_broadcast, utf8
+from shelfwise.llm.common import map_batches, sized_broadcast, unused, utf8
 from shelfwise.operators.components import bipartite_components
 from shelfwise.session import checkpoint_dir
 
@@ -177,16 +177,17 @@ def one_per_group(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame
     if no row of its group has one."""
     checkpoint_dir(docs.sparkSession)
     # rows are told apart by id and text, as ids may repeat or be missing
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    prints = fingerprints(keyed, words, "_row").checkpoint()
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    row = unused(docs, "_row")
+    keyed = docs.withColumn(row, F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    prints = fingerprints(keyed, words, row).checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     heads = prints.groupBy("bits").agg(F.min(first).alias("first")).withColumn("node", F.col("bits")).checkpoint()
     groups = bipartite_components(near_links(heads, radius), "node", "hub")
     kept = (heads.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("group"))
-            .agg(F.min("first").alias("first")).select("first._row").checkpoint())
-    left = keyed.join(prints.select("_row").join(kept, "_row", "left_anti"), "_row", "left_anti")
-    repeated = prints.groupBy("_row").count().filter("count > 1").join(kept, "_row", "left_semi").select("_row").checkpoint()
+            .agg(F.min("first").alias("first")).select(f"first.{row}").checkpoint())
+    left = keyed.join(prints.select(row).join(kept, row, "left_anti"), row, "left_anti")
+    repeated = prints.groupBy(row).count().filter("count > 1").join(kept, row, "left_semi").select(row).checkpoint()
     if not repeated.isEmpty():
-        once = left.join(repeated, "_row", "left_anti")
-        left = once.unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+        once = left.join(repeated, row, "left_anti")
+        left = once.unionByName(left.join(repeated, row, "left_semi").dropDuplicates([row]))
     return left.select(docs.columns)

@@ -66,6 +66,17 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == Counter([(1, a), (None, b), (1, c), (7, d)])
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    rows = [(1, "a b c d\nx", "p"), (2, "a b c d\nx", "q"), (3, "e f g\nh", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _ROW string")
+    for name in ("_drop", "_site", "_rest", "_host", "_kept"):
+        df = df.withColumn(name, F.col("_ROW"))
+    assert sorted(map(tuple, simhash.one_per_group(df).collect())) == sorted(map(tuple, df.filter("doc_id != 2").collect()))
+    left = lines.drop_boilerplate(df.withColumn("host", F.lit("h")), "host", "text", max_share=0.4, min_pages=1)
+    assert {(r.doc_id, r.text, r._drop, r._site, r._rest) for r in left.collect()} == {
+        (1, "", "p", "p", "p"), (2, "", "q", "q", "q"), (3, "", None, None, None)}  # two different pages, so any line is on half
+
+
 def test_crowded_buckets_lose_no_link(spark):
     """With buckets split into tiny parts, the groups are the same."""
     rng = np.random.default_rng(3)

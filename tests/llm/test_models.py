@@ -61,6 +61,13 @@ def test_group_names_move_no_score(spark):
     assert toxicity.classify(docs, toxicity.train(labelled.limit(0))).count() == 4
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    df = spark.createDataFrame(rows + rows[:8], "vec_id long, embedding array<float>")
+    found = [(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest(df, F.col("vec_id") % 10 == 0, k=4).collect()]
+    assert sorted(found) == [(0, i + 1, i + 1) for i in range(4)] + [(10, 1, 11)] + [(10, i, 11 - i) for i in (2, 3, 4)]
+
+
 def test_nearest_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 12)) * rng.uniform(0.2, 3, (900, 1))
@@ -107,6 +114,17 @@ def test_benchmark_copies_with_edits(spark):
     assert decontaminate.find_items(df, benchmark.limit(0)).count() == 0
 
 
+def test_contaminated_rows_go_whatever_their_ids(spark):
+    rng = random.Random(8)
+    item, *clean = (sentence(rng, "xa", 30) for _ in range(5))
+    rows = [(1, clean[0]), (1, f"{clean[1]} {item}"), (None, item), (None, clean[2]), (2, None), (3, ""), (4, clean[3])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("item_id", F.lit("x"))
+    left = decontaminate.drop_contaminated(df, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert left.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(1, clean[0]), (None, clean[2]), (2, None), (3, ""), (4, clean[3])], key=str)
+
+
 def nearest_run(item, text):
     """The smallest edit distance between `item` and any run of `text`, and where the first such run ends."""
     row = [0] * (len(text) + 1)
