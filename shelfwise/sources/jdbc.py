@@ -1,7 +1,7 @@
 """Relational sources and id-sliced parallel reads.
 
-``jdbc_scan`` reads a table through Spark's JDBC source split into
-``num_partitions`` slices of an id column, instead of one task per table.
+``jdbc_tables`` reads the fact tables through Spark's JDBC source in slices of
+their ids, each a task of its own, instead of one task per table.
 ``read_in_id_slices`` does the same for a Parquet table: each slice is a
 range filter that Parquet row-group statistics turn into skipped I/O.
 """
@@ -19,16 +19,9 @@ from shelfwise.sources.tables import Tables
 
 
 def jdbc_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
-              column: str | None = None, lower: int | None = None, upper: int | None = None,
-              num_partitions: int | None = None) -> DataFrame:
-    """Read a table over JDBC, in parallel slices of ``column`` when bounds are given."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if column is not None:
-        reader = (reader.option("partitionColumn", column).option("lowerBound", str(lower))
-                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
-    return reader.load()
+              slices: list[str] | None = None) -> DataFrame:
+    """Read a table over JDBC, in one task for each of the SQL conditions ``slices`` if given."""
+    return spark.read.jdbc(url, table, predicates=slices, properties=properties or {})
 
 
 def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -39,33 +32,26 @@ def jdbc_overwrite(df: DataFrame, url: str, table: str, properties: dict[str, st
     writer.save()
 
 
-def slice_bounds(lower: int, upper: int, slices: int) -> list[tuple[int | None, int | None]]:
-    """Half-open id ranges covering everything: the first is open below (and
-    takes NULL ids), the last open above, like Spark's JDBC partitioning."""
-    slices = max(1, slices)
-    stride = max(1, -(-(upper - lower) // slices))
-    cuts = [lower + i * stride for i in range(1, slices)]
-    edges = [None, *cuts, None]
-    return list(zip(edges[:-1], edges[1:]))
+def slice_conditions(id_col: str, starts: list[int]) -> list[str]:
+    """SQL conditions that split a table at the ids ``starts``. Each row meets
+    exactly one; the first also takes rows without an id."""
+    starts = sorted(set(starts))
+    if not starts:
+        return ["1 = 1"]
+    inner = [f"{id_col} >= {start} AND {id_col} < {stop}" for start, stop in zip(starts, starts[1:])]
+    return [f"{id_col} < {starts[0]} OR {id_col} IS NULL", *inner, f"{id_col} >= {starts[-1]}"]
 
 
 def read_in_id_slices(spark: SparkSession, path: str, schema: StructType, id_col: str,
                       slices: int = 8) -> DataFrame:
-    """Every stored row of a Parquet table, read as ``slices`` id ranges."""
+    """Every stored row of a Parquet table, read as ``slices`` id ranges. They
+    start at quantiles of the ids, so they hold about as many rows each however
+    unevenly the ids are spread."""
     table = spark.read.schema(schema).parquet(path)
-    bounds = table.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    lo = bounds.lo if bounds.lo is not None else 0
-    hi = (bounds.hi if bounds.hi is not None else 0) + 1
-    parts = []
-    for start, stop in slice_bounds(lo, hi, slices):
-        cond = F.lit(True)
-        if start is not None:
-            cond = cond & (F.col(id_col) >= start)
-        if stop is not None:
-            cond = cond & (F.col(id_col) < stop)
-        if start is None:
-            cond = cond | F.col(id_col).isNull()
-        parts.append(spark.read.schema(schema).parquet(path).filter(cond))
+    shares = [i / slices for i in range(1, slices)]
+    starts = table.agg(F.percentile_approx(id_col, shares)).first()[0] if shares else None
+    parts = [spark.read.schema(schema).parquet(path).filter(condition)
+             for condition in slice_conditions(id_col, starts or [])]
     return reduce(DataFrame.unionAll, parts)
 
 
@@ -75,13 +61,13 @@ def custom_schema(schema: StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def jdbc_id_bounds(spark: SparkSession, url: str, table: str, id_col: str,
-                   properties: dict[str, str] | None = None) -> tuple[int, int]:
-    """Smallest and largest ``id_col`` of a table, from one aggregate query
-    that runs in the database."""
-    query = f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table}) id_bounds"
-    row = jdbc_scan(spark, url, query, properties).first()
-    return (int(row["lo"]) if row["lo"] is not None else 0, int(row["hi"]) if row["hi"] is not None else 0)
+def jdbc_slices(spark: SparkSession, url: str, table: str, id_col: str, slices: int,
+                properties: dict[str, str] | None = None) -> list[str]:
+    """Conditions that split a table into ``slices`` id ranges of equally many
+    rows, from one query that runs in the database."""
+    query = (f"(SELECT MIN({id_col}) AS start_id FROM (SELECT {id_col}, NTILE({slices}) OVER (ORDER BY {id_col}) AS slice "
+             f"FROM {table} WHERE {id_col} IS NOT NULL) numbered WHERE slice > 1 GROUP BY slice) starts")
+    return slice_conditions(id_col, [int(row[0]) for row in jdbc_scan(spark, url, query, properties).collect()])
 
 
 def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
@@ -95,8 +81,7 @@ def jdbc_tables(spark: SparkSession, url: str, properties: dict[str, str] | None
         options = {**props, "customSchema": custom_schema(schema)}
         id_col = schemas.FACT_IDS.get(name)
         if id_col:
-            lo, hi = jdbc_id_bounds(spark, url, name, id_col, props)
-            df = jdbc_scan(spark, url, name, options, id_col, lo, hi + 1, num_partitions)
+            df = jdbc_scan(spark, url, name, options, jdbc_slices(spark, url, name, id_col, num_partitions, props))
         else:
             df = jdbc_scan(spark, url, name, options)
         frames[name] = df.select(*schema.fieldNames())

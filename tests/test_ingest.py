@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.plans import aging, daily, ingest, stock
-from shelfwise.sources.jdbc import slice_bounds
+from shelfwise.sources.jdbc import read_in_id_slices, slice_conditions
 from shelfwise.sources.tables import Tables
 from tests.oracle import assert_matches_sql, rows_of_spark
 
@@ -21,10 +21,17 @@ def test_sliced_read_keeps_every_stored_row(spark, odd_dir, slices):
     assert got.exceptAll(t.product_sales).count() == 0 and t.product_sales.exceptAll(got).count() == 0
 
 
-def test_slice_bounds_cover_everything():
-    b = slice_bounds(10, 111, 8)
-    assert len(b) == 8 and b[0][0] is None and b[-1][1] is None
-    assert all(b[i][1] == b[i + 1][0] for i in range(7))
+def test_slices_are_even_and_cover_everything(spark, scratch):
+    """Ids with large gaps and some missing ones: every row is in one slice, and slices are about equal."""
+    ids = [*range(1_000), *range(10**9, 10**9 + 3_000), *range(10**12, 10**12 + 10**8, 10**5)]
+    rows = spark.createDataFrame([(i,) for i in ids] + [(None,)] * 5, "sale_id long")
+    rows.write.parquet(f"{scratch}/sales")
+    got = read_in_id_slices(spark, f"{scratch}/sales", rows.schema, "sale_id", 8)
+    assert got.count() == rows.count() and got.exceptAll(rows).isEmpty()
+    starts = rows.agg(F.percentile_approx("sale_id", [i / 8 for i in range(1, 8)])).first()[0]
+    sizes = [rows.filter(condition).count() for condition in slice_conditions("sale_id", starts)]
+    assert len(sizes) == 8 and sum(sizes) == rows.count() and max(sizes) < 2 * min(sizes)
+    assert slice_conditions("sale_id", []) == ["1 = 1"]
 
 
 def test_apply_loads_is_idempotent(spark, odd_dir, scratch):
