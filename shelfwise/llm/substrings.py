@@ -1,12 +1,9 @@
 """Removal of passages that occur more than once in a corpus.
 
-The documents are parsed as in relative Lempel-Ziv coding, greedily into
-factors found in a reference index, with the whole corpus as reference. A
-factor of at least `length` words is a duplicate span. The index is a table of
-window hashes, each window being `length` words, dealt over the cluster in
-blocks by hash. A factor goes on as long as each next window is also found at
-another place, so the windows across a factor's boundary decide exactly where
-the span ends.
+A passage goes if each window of `length` words in it also starts at another
+place. Windows are compared by 64-bit hashes, in a table dealt over the cluster
+by hash. Runs of repeated windows make up the passages, so the windows across a
+passage's ends decide exactly where it starts and stops.
 
 Few windows reach that table. Each window has an anchor, the short run of
 words in it with the smallest hash, and equal windows have equal anchors. So
