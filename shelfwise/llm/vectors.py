@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +64,12 @@ def meet(queries: DataFrame, rows: DataFrame, search: Callable[[pa.Table, pa.Tab
     types = {"long": pa.int64(), "int": pa.int32()}
     fields = pa.schema([(name, types[kind]) for name, kind in (part.split() for part in schema.split(", "))])
 
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+    def run(table: pa.Table) -> pa.Table:
+        left, right = table.filter(table.column("sought")), table.filter(pc.invert(table.column("sought")))
         if not left.num_rows or not right.num_rows:
             return fields.empty_table()
         return pa.table(search(left, right), fields)
 
-    keys = ("length", "query_block", "block")
-    return sought.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(run, schema)
+    both = sought.withColumn("sought", F.lit(True)).unionByName(held.withColumn("sought", F.lit(False)),
+                                                                allowMissingColumns=True)
+    return both.groupBy("length", "query_block", "block").applyInArrow(run, schema)

@@ -37,6 +37,7 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     got = topk.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 7 == 0)
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert got.count() == len(expected)
 
 
 def test_ball_tree_skips_leaves(monkeypatch):
@@ -75,6 +76,7 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, block):
             expected += [(a, p, rank, i, score[p], score[i]) for rank, i in enumerate(hard[:5], 1)]
     got = negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0)
     assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
+    assert got.count() == len(expected)  # also when no column is asked for
 
 
 def test_empty_tables(spark):
