@@ -5,11 +5,11 @@ alerts.
   The state store keeps one row per pair for as long as the job runs (no
   watermark: a pair's newest reading must never be forgotten), and a late,
   older reading loses the comparison on (created_at, inventory_id).
-* sales totals: ``dropDuplicates`` on sale_id (state of every id seen, so a
-  replayed sale counts once however late), then running sums per pair.
-* daily sales: grouped by sale date, each sale_id counted once. There is no
-  watermark: it would follow the greatest date seen, so one sale with a future
-  date would close every earlier day. State is a row per day and an id per sale.
+* sales totals: running sums per pair. The ids counted so far are kept as
+  bitmaps (``streaming.seen``), so a replayed sale counts once however late.
+* daily sales: the same by sale date. There is no watermark: it would follow
+  the greatest date seen, so one sale with a future date would close every
+  earlier day.
 * low-stock alerts: an arrival-ordered rule per pair. Each micro-batch is
   compared with the newest time and the last id seen of its pairs, which are
   kept in a table of their own.
@@ -20,6 +20,8 @@ never go back further than its last full copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from shelfwise.plans.stock import (LATEST_READINGS_SQL, LOW_STOCK_THRESHOLD, PAI
                                    SALES_TOTALS_BY_PAIR_SQL, at_or_below, located_warehouses)
 from shelfwise.session import checkpoint_dir
 from shelfwise.sources.tables import Tables
-from shelfwise.streaming.common import (BATCH_COLUMN, batch_log_writer, keyed_log_writer, newest_before, newest_per_key,
-                                        read_keyed_log, read_log, start, stream_table)
+from shelfwise.streaming.common import (BATCH_COLUMN, batch_log_writer, keyed_log_writer, read_keyed_log, read_log,
+                                        start, stream_table, values_before)
+from shelfwise.streaming.seen import SEEN_IDS, unseen, with_ids
 
 STOCK_LOG = (PAIR, ("inventory_id", "quantity", "created_at"))
 TOTALS_LOG = (PAIR, ("total_units_sold", "total_revenue"))
@@ -54,43 +57,66 @@ def published_current_stock(spark: SparkSession, target: str) -> DataFrame:
     return read_keyed_log(spark, target, *STOCK_LOG).select("inventory_id", "product_id", "warehouse_id", "quantity", "created_at")
 
 
-# --- running sales totals ------------------------------------------------------
-
-def sales_total_updates(sales: DataFrame) -> DataFrame:
-    once = sales.dropDuplicates(["sale_id"])
-    return once.groupBy(*PAIR).agg(
-        F.sum("units_sold").cast("bigint").alias("total_units_sold"),
-        F.sum("total_revenue").cast("decimal(20,2)").alias("total_revenue"))
+# --- running sums of sales ------------------------------------------------------
+
+def sums_by_pair(sales: DataFrame) -> DataFrame:
+    """Units and revenue per pair, of sales or of such sums."""
+    units, revenue = ("units_sold", "total_revenue") if "units_sold" in sales.columns else TOTALS_LOG[1]
+    return sales.groupBy(*PAIR).agg(F.sum(units).cast("bigint").alias("total_units_sold"),
+                                    F.sum(revenue).cast("decimal(20,2)").alias("total_revenue"))
+
+
+def sums_by_day(sales: DataFrame) -> DataFrame:
+    """Number of sales, units and revenue per sale date, of sales or of such sums."""
+    summed = "sale_count" in sales.columns
+    count, units, revenue = DAILY_LOG[1] if summed else (F.lit(1), "units_sold", "total_revenue")
+    return sales.filter(F.col("sale_date").isNotNull()).groupBy("sale_date").agg(
+        F.sum(count).cast("bigint").alias("sale_count"),
+        F.coalesce(F.sum(units), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+def _sums_sink(target: str, sums: Callable[[DataFrame], DataFrame], log: tuple):
+    """Adds the sales of each micro-batch that were not counted before to the published sums."""
+    write, write_seen = keyed_log_writer(f"{target}/sums", *log), keyed_log_writer(f"{target}/seen", *SEEN_IDS)
+
+    def sink(sales: DataFrame, batch_id: int) -> None:
+        spark = sales.sparkSession
+        seen = values_before(spark, f"{target}/seen", batch_id, *SEEN_IDS)
+        fresh = unseen(sales, "sale_id", seen).checkpoint()
+        changed = sums(fresh)
+        stored = values_before(spark, f"{target}/sums", batch_id, *log)
+        if stored is not None:
+            keys = changed.select(*[F.col(k).alias(f"_{k}") for k in log[0]])
+            stored = stored.join(keys, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in log[0]], "left_semi")
+            changed = sums(changed.unionByName(stored.select(*changed.columns)))
+        write(changed, batch_id)
+        write_seen(with_ids(seen, fresh, "sale_id"), batch_id)
+    return sink
 
 
 def start_sales_totals(spark: SparkSession, folder: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    checkpoint_dir(spark)
     s = stream_table(spark, folder, "product_sales", max_files_per_trigger=max_files_per_trigger)
-    return start(sales_total_updates(s), keyed_log_writer(target, *TOTALS_LOG), checkpoint, "update", trigger)
+    s = s.select("sale_id", *PAIR, "units_sold", "total_revenue")
+    return start(s, _sums_sink(target, sums_by_pair, TOTALS_LOG), checkpoint, "append", trigger)
 
 
 def published_sales_totals(spark: SparkSession, target: str) -> DataFrame:
-    return read_keyed_log(spark, target, *TOTALS_LOG)
-
-
-# --- daily sales ----------------------------------------------------------------
-
-def daily_sales_updates(sales: DataFrame) -> DataFrame:
-    s = sales.filter(F.col("sale_date").isNotNull()).dropDuplicates(["sale_id"])
-    g = s.groupBy("sale_date").agg(F.count(F.lit(1)).cast("bigint").alias("sale_count"),
-                                   F.sum("units_sold").alias("units"), F.sum("total_revenue").alias("revenue"))
-    return g.select("sale_date", "sale_count", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-                    F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+    return read_keyed_log(spark, f"{target}/sums", *TOTALS_LOG)
 
 
 def start_daily_sales(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None):
+    checkpoint_dir(spark)
     s = stream_table(spark, folder, "product_sales", max_files_per_trigger=max_files_per_trigger)
-    return start(daily_sales_updates(s), keyed_log_writer(target, *DAILY_LOG), checkpoint, "update", trigger)
+    s = s.select("sale_id", "sale_date", "units_sold", "total_revenue")
+    return start(s, _sums_sink(target, sums_by_day, DAILY_LOG), checkpoint, "append", trigger)
 
 
 def published_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    return read_keyed_log(spark, target, *DAILY_LOG)
+    return read_keyed_log(spark, f"{target}/sums", *DAILY_LOG)
 
 
 # --- low-stock alerts ---------------------------------------------------------------
@@ -131,8 +157,7 @@ def _alert_sink(t: Tables, target: str, threshold: int):
     write, write_seen = batch_log_writer(f"{target}/alerts"), keyed_log_writer(f"{target}/seen", *SEEN_LOG)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        log = newest_before(df.sparkSession, f"{target}/seen", batch_id)
-        fresh = unseen_readings(df, newest_per_key(log, *SEEN_LOG) if log is not None else None).checkpoint()
+        fresh = unseen_readings(df, values_before(df.sparkSession, f"{target}/seen", batch_id, *SEEN_LOG)).checkpoint()
         now = t.reread()  # products and warehouses stored while the stream runs count, too
         products = now.products.select("product_id", "product_name")
         wh = located_warehouses(now).select(F.col("warehouse_id").alias("wid"), "warehouse_name", "location_name")

@@ -1,15 +1,18 @@
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog_load, ingest, insights, stock
 from shelfwise.sources.tables import Tables
+from shelfwise.streaming import common as streaming_common
 from shelfwise.streaming import loads as stream_loads
 from shelfwise.streaming import stock as stream_stock
 from shelfwise.streaming.common import keyed_log_writer, newest_before, read_keyed_log, run_to_end
+from shelfwise.streaming.seen import unseen, with_ids
 from tests.oracle import rows_of_spark
 
 
@@ -211,3 +214,39 @@ def test_newest_on_arrival_across_id_spans(spark):
     ids = lambda df: sorted(r.inventory_id for r in stream_stock.newest_on_arrival(df, id_span=2).collect())
     assert ids(readings) == [0, 2, 4]
     assert ids(readings.withColumn("newest_at", F.lit(dt.datetime(2024, 1, 6)))) == [4]
+
+
+def test_seen_ids_count_once_and_take_a_bit_each(spark):
+    """Made-up ids around the ends of bitmaps, zero and below, in three batches with replays."""
+    batches = [[1, 2, 8, 9, 32768], [2, 32768, 32769, 0, -5, 3, 3], [*range(1, 40000), -5, 0]]
+    seen, known = None, set()
+    for ids in batches:
+        rows = spark.createDataFrame([(i, "x") for i in ids], "sale_id long, other string")
+        fresh = unseen(rows, "sale_id", seen)
+        assert sorted(r.sale_id for r in fresh.collect()) == sorted(set(ids) - known)
+        changed, known = with_ids(seen, fresh, "sale_id").checkpoint(), known | set(ids)
+        kept = [] if seen is None else [seen.join(changed, "bucket", "left_anti").select("bucket", "bits")]
+        seen = reduce(DataFrame.unionByName, kept, changed.select("bucket", "bits")).checkpoint()
+    bits = seen.agg(F.sum(F.bitmap_count("bits")), F.sum(F.length("bits"))).first()
+    assert tuple(bits) == (len(known), 4096 * seen.count())
+
+
+def test_fact_loads_read_one_folder_of_their_logs(spark, sf_small, scratch, monkeypatch):
+    """With a new folder every other micro-batch, each reads at most the one before it."""
+    monkeypatch.setattr(streaming_common, "EPOCH", 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    files = [f for name, id_col in (("inventory", "inventory_id"), ("product_sales", "sale_id"))
+             for f in _land_in_parts(spark, sf_small, os.path.join(scratch, name), name, id_col, 4)]
+    reads, read = [], streaming_common.read_log
+    for module in (streaming_common, stream_loads):
+        monkeypatch.setattr(module, "read_log", lambda s, path: reads.append(path) or read(s, path))
+    t, target = Tables(spark, sf_small), f"{scratch}/tables"
+    _land(files, len(files), landing)
+    run_to_end(stream_loads.start_fact_loads(t, landing, target, f"{scratch}/ck", max_files_per_trigger=1,
+                                             trigger={"availableNow": True}))
+    logs = [path for path in reads if "/loads" in path or "/summary" in path]
+    assert logs and all("/epoch=" in path for path in logs)
+    assert len([p for p in logs if p.endswith("/loads/epoch=0")]) <= 3
+    stream_loads.finish_fact_loads(t, target)
+    _same(stream_loads.published_load_summary(spark, target), ingest.batch_ingest(t))
