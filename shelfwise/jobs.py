@@ -127,6 +127,11 @@ def supplier_restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.supplier_restock_plan(_t(spark, source_dir))
 
 
+def aging_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quantity read per product and age band at every month end."""
+    return aging.aging_trend(_t(spark, source_dir))
+
+
 def stock_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units received and units missing per pair that sales do not explain."""
     return balance.stock_reconciliation(_t(spark, source_dir))

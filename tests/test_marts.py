@@ -1,11 +1,15 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans import aging, daily
 from shelfwise.sources.tables import Tables
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, rows_of_spark
 
 CASES = [
     ("aging", lambda t: aging.inventory_aging(t), aging.INVENTORY_AGING_SQL),
+    ("aging_trend", aging.aging_trend, aging.AGING_TREND_SQL),
     ("daily", lambda t: daily.daily_inventory_sales(t), daily.DAILY_INVENTORY_SALES_SQL),
     ("daily_exact", lambda t: daily.daily_inventory_sales(t, fanout=False), daily.DAILY_INVENTORY_SALES_EXACT_SQL),
     ("same_day", daily.same_day_reading_sales, daily.SAME_DAY_READING_SALES_SQL),
@@ -20,6 +24,16 @@ def test_marts_match_reference_sql(spark, request, which, name, job, sql):
     assert_matches_sql(job(Tables(spark, source)), source, sql)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_aging_from_history_equals_the_full_scan(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
+    history = aging.quantity_history(t.readings("product_id", "quantity", "created_at")).checkpoint()
+    newest = history.filter(F.col("day") > aging.UNDATED).agg(F.max("day")).first()[0]
+    for as_of in (aging.DEFAULT_AS_OF, newest, newest - dt.timedelta(days=45), dt.date(2020, 1, 1)):
+        assert (rows_of_spark(aging.inventory_aging(t, as_of, history=history))
+                == rows_of_spark(aging.inventory_aging(t, as_of)))
+
+
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
 
