@@ -8,7 +8,8 @@ two, so a group's name alone moves no score, however often the group is
 insulted in the training data.
 
 Word counts come from every labelled text. The regression itself is fitted on
-a bounded sample of them.
+a bounded sample of them, and only words in the sample can get a weight, so the
+sample also bounds the size of the classifier.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ from shelfwise.session import checkpoint_dir
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled texts the regression is fitted on.
 SAMPLE_ROWS = 20_000
-#: Words it may use, those most unevenly spread over the two labels, and how uneven (in standard errors).
-VOCABULARY = 2_000
+#: It uses every word of theirs that is this unevenly spread over the two labels (in standard errors).
 LEAST_SPREAD = 6.0
 #: Weight of the counterfactual penalty and of the penalty on large weights.
 FAIRNESS = 10.0
@@ -138,8 +138,14 @@ def train(labelled: DataFrame, fairness: float = FAIRNESS, groups: tuple[tuple[s
         return Classifier({}, bias)
     both = (F.col("toxic") + F.col("clean")) / (ones + zeros)
     uneven = F.abs(F.col("toxic") / ones - F.col("clean") / zeros) / F.sqrt(both * (1 - both) * (1 / ones + 1 / zeros))
-    words = [r["word"] for r in word_spread(labelled).filter(both < 1).withColumn("uneven", uneven)
-             .filter(F.col("uneven") >= LEAST_SPREAD).orderBy(F.desc("uneven"), "word").limit(VOCABULARY).collect()]
+    order = F.xxhash64("text")
+    last = labelled.select(order.alias("order")).orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+    sampled = labelled.filter(order <= last)
+    telling = (word_spread(labelled).filter(both < 1).withColumn("uneven", uneven)
+               .filter(F.col("uneven") >= LEAST_SPREAD))
+    if ones + zeros > sample_rows:
+        telling = telling.join(word_spread(sampled).select("word"), "word", "left_semi")
+    words = [r["word"] for r in telling.orderBy(F.desc("uneven"), "word").collect()]
     swap = swaps(groups)
     place = {w: i for i, w in enumerate(dict.fromkeys([*words, *sorted(features(set(swap)))]))}
 
@@ -150,7 +156,7 @@ def train(labelled: DataFrame, fairness: float = FAIRNESS, groups: tuple[tuple[s
                 "swapped": [sorted(place[w] for w in features({swap.get(w, w) for w in f}) & place.keys())
                             for f in found]}
 
-    sample = map_batches(labelled.withColumn("order", F.xxhash64("text")), described,
+    sample = map_batches(sampled.withColumn("order", order), described,
                          "order long, toxic int, words array<int>, swapped array<int>")
     rows = sample.orderBy("order", "toxic").limit(sample_rows).toArrow()
     weights = fit(rows.column("words").to_pylist(), rows.column("swapped").to_pylist(),

@@ -61,6 +61,17 @@ def test_group_names_move_no_score(spark):
     assert toxicity.classify(docs, toxicity.train(labelled.limit(0))).count() == 4
 
 
+def test_every_telling_word_of_the_sample_may_carry_weight(spark):
+    """Made-up texts: 700 words that only toxic ones hold, each a word and three beginnings."""
+    words = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "wxyzwx" for i in range(700)]
+    labelled = spark.createDataFrame([(f"{' '.join(words)} {i}", 1) for i in range(60)]
+                                     + [(f"calm {i}", 0) for i in range(60)], "text string, toxic int")
+    for sample_rows in (200, 100):
+        weights = toxicity.train(labelled, sample_rows=sample_rows).weights
+        assert all(weights.get(w, 0) > 0 for w in words) and len(weights) > 2000
+
+
+
 def test_repeated_vectors_take_one_rank(spark):
     rows = [(i, [float(i), 1.0]) for i in range(12)]
     df = spark.createDataFrame(rows + rows[:8], "vec_id long, embedding array<float>")
