@@ -1,11 +1,13 @@
 import datetime as dt
 import os
+from decimal import Decimal
 from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise import jobs, schemas
 from shelfwise.plans import catalog_load, ingest, insights, stock
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import common as streaming_common
@@ -250,3 +252,32 @@ def test_fact_loads_read_one_folder_of_their_logs(spark, sf_small, scratch, monk
     assert len([p for p in logs if p.endswith("/loads/epoch=0")]) <= 3
     stream_loads.finish_fact_loads(t, target)
     _same(stream_loads.published_load_summary(spark, target), ingest.batch_ingest(t))
+
+
+def _tables_in_folders(spark, root):
+    """Small made-up tables, each a folder of two files."""
+    day = dt.datetime(2024, 1, 1)
+    body = '{"products": [{"id": %d, "title": "Lamp %d", "category": "home", "price": 9.5}]}'
+    rows = {
+        "products": [(i, f"Pen {i}", f"SKU{i}", "office", None, None, "pc", 3, day) for i in (1, 2)],
+        "warehouse": [(1, "North", "Street 1", 1, day), (2, "South", "Street 2", None, day)],
+        "warehouse_locations": [(1, "Oslo", day), (2, "Rome", day)],
+        "inventory": [(1, 1, 1, 70, day), (2, 1, 1, 7, day + dt.timedelta(1)), (3, 2, 2, 5, day), (3, 2, 2, 5, day)],
+        "product_sales": [(i, 1 + i % 2, 1, day.date(), i, day, Decimal(2), Decimal(2 * i)) for i in (1, 2, 3, 3)],
+        "catalog_responses": [(i, day, 200, body % (i, i)) for i in (1, 2)]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, schemas.TABLES[name]).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+IN_FOLDERS = {
+    "stream_batch_ingest": ingest.batch_ingest,
+}
+
+
+@pytest.mark.parametrize("name", IN_FOLDERS)
+def test_streams_read_tables_stored_as_folders(spark, scratch, name):
+    folder = _tables_in_folders(spark, f"{scratch}/tables")
+    expected = IN_FOLDERS[name](Tables(spark, folder))
+    assert expected.count()
+    _same(getattr(jobs, name)(spark, folder), expected)
