@@ -273,6 +273,7 @@ def _tables_in_folders(spark, root):
 IN_FOLDERS = {
     "stream_batch_ingest": ingest.batch_ingest,
     "stream_catalog_load": lambda t: catalog_load.catalog_product_load(t, order=("response_id",)),
+    "stream_current_stock": stock.latest_readings,
 }
 
 
