@@ -274,6 +274,8 @@ IN_FOLDERS = {
     "stream_batch_ingest": ingest.batch_ingest,
     "stream_catalog_load": lambda t: catalog_load.catalog_product_load(t, order=("response_id",)),
     "stream_current_stock": stock.latest_readings,
+    "stream_daily_sales": lambda t: insights.daily_sales_trend(t).filter("sale_count > 0").select(
+        F.col("sale_day").alias("sale_date"), "sale_count", "units", "revenue"),
 }
 
 
