@@ -277,6 +277,7 @@ IN_FOLDERS = {
     "stream_daily_sales": lambda t: insights.daily_sales_trend(t).filter("sale_count > 0").select(
         F.col("sale_day").alias("sale_date"), "sale_count", "units", "revenue"),
     "stream_low_stock_alerts": stock.low_stock_alert_table,
+    "stream_sales_totals": stock.sales_totals_by_pair,
 }
 
 
