@@ -22,6 +22,7 @@ def _tables(spark):
 
 ONE_PER_ID = {
     "deduplicated_sales": quality.deduplicated_sales,
+    "approx_top_sellers": lambda t: t.sales("product_id"),
     "batch_ingest": lambda t: t.readings(),
 }
 
