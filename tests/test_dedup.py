@@ -23,6 +23,7 @@ def _tables(spark):
 ONE_PER_ID = {
     "deduplicated_sales": quality.deduplicated_sales,
     "approx_top_sellers": lambda t: t.sales("product_id"),
+    "units_sold_quantiles": lambda t: t.sales("product_id", "units_sold"),
     "batch_ingest": lambda t: t.readings(),
 }
 
