@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from shelfwise import schemas
-from shelfwise.plans import quality
+from shelfwise.plans import daily, quality
 from shelfwise.sources.tables import Tables
 
 DAY = dt.datetime(2024, 1, 1)
@@ -35,3 +35,11 @@ def test_ids_are_shuffled_before_they_are_grouped(spark, name):
     before_shuffle = rows._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")
     assert before_shuffle[1] and "Aggregate" not in before_shuffle[2]
     assert rows.count() == 2
+
+
+def test_daily_report_ranks_only_what_it_shows(spark, monkeypatch):
+    ranked, rank = [], daily.rank_with_prefix
+    monkeypatch.setattr(daily, "rank_with_prefix", lambda df, order: ranked.extend(df.columns) or rank(df, order))
+    line = daily.daily_stock_report(_tables(spark)).first()
+    assert line.message == "2024-01-01 North: Pen, 28 in stock, 16 sold"
+    assert ranked and not {"category", "inventory_value", "avg_unit_price"} & set(ranked)
