@@ -56,26 +56,31 @@ def located_warehouses(t: Tables) -> DataFrame:
     return wh.join(loc, "location_id", "left")
 
 
-def stock_by_pair(t: Tables) -> DataFrame:
-    """Latest reading per pair with its matched warehouse, location and the
-    pair's sales totals (joined through the matched warehouse id)."""
+def _latest_with_sales(t: Tables) -> DataFrame:
+    """Latest reading per pair with the pair's sales totals. Both are grouped
+    by pair already, so joining them moves no rows."""
     latest = latest_readings(t).withColumnRenamed("warehouse_id", "reading_warehouse_id")
-    wh = located_warehouses(t)
     totals = sales_totals_by_pair(t).withColumnRenamed("warehouse_id", "sales_warehouse_id")
-    stock = latest.join(wh, latest.reading_warehouse_id == wh.warehouse_id, "left")
-    stock = stock.join(
+    return latest.join(
         totals,
-        (stock.product_id == totals.product_id) & (stock.warehouse_id == totals.sales_warehouse_id),
+        (latest.product_id == totals.product_id) & (latest.reading_warehouse_id == totals.sales_warehouse_id),
         "left").drop(totals.product_id)
-    return stock
+
+
+def _with_warehouses(t: Tables, pairs: DataFrame) -> DataFrame:
+    """``pairs`` with their matched warehouse and location; sales totals only
+    count through a matched warehouse."""
+    joined = pairs.join(located_warehouses(t), F.col("reading_warehouse_id") == F.col("warehouse_id"), "left")
+    known = F.col("warehouse_id").isNotNull()
+    return joined.withColumns({c: F.when(known, F.col(c)) for c in ("total_units_sold", "total_revenue")})
 
 
 def current_stock(t: Tables) -> DataFrame:
     """The stock mart: every product, with one row per warehouse pair it was
     read in (its latest reading) or one NULL-padded row if never stocked."""
     products = t.products.select("product_id", "product_name", "cost_price", "category", "selling_price")
-    stock = stock_by_pair(t)
-    joined = products.join(stock, "product_id", "left")
+    # names and addresses come last, so they cross no shuffle
+    joined = _with_warehouses(t, products.join(_latest_with_sales(t), "product_id", "left"))
     return joined.select(
         "product_id", "product_name", "cost_price", "category", "selling_price", "quantity",
         "warehouse_id", "warehouse_name", "warehouse_address", "location_name",

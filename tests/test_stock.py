@@ -32,3 +32,10 @@ def test_low_stock_is_subset_of_current_stock(spark, sf_small):
     low = stock.low_stock(t, stock=cs)
     assert low.exceptAll(cs).count() == 0
     assert low.filter("quantity > 50 OR quantity IS NULL").count() == 0
+
+
+def test_current_stock_adds_warehouse_names_last(spark, sf_small):
+    """Joined earlier, every pair's names and addresses would be shuffled with it."""
+    plan = stock.current_stock(Tables(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "reading_warehouse_id" in last_join
