@@ -116,6 +116,16 @@ def test_email_digest_without_low_items(spark, sf_small):
     assert msgs and all(m.item_count == 0 and alerts.NO_ITEMS in m.html_body for m in msgs)
 
 
+def test_long_digests_are_spread_over_tasks(spark, sf_mid, monkeypatch):
+    """One task that wrote every message would hold a hundred of them at a time."""
+    t = Tables(spark, sf_mid)
+    messages = alerts.low_stock_email_digest(t).collect()
+    monkeypatch.setattr(alerts, "TASK_BYTES", 2 * max(len(m.html_body.encode()) for m in messages))
+    spread = alerts.low_stock_email_digest(t)
+    assert len(messages) > 2 and spread.rdd.getNumPartitions() >= len(messages) // 3
+    assert sorted(spread.collect()) == sorted(messages)
+
+
 def test_append_admitted_managers(spark, sf_mid, scratch):
     t = Tables(spark, sf_mid)
     target = f"{scratch}/managers"
