@@ -37,6 +37,19 @@ def test_ids_are_shuffled_before_they_are_grouped(spark, name):
     assert rows.count() == 2
 
 
+SORTED = {
+    "batch_ingest": lambda t: t.readings(),
+}
+
+
+@pytest.mark.parametrize("name", SORTED)
+def test_copies_are_dropped_without_a_table_of_all_ids(spark, name):
+    """Hash tables of nearly unique ids take several times the memory of sorted rows."""
+    rows = SORTED[name](_tables(spark))
+    assert "Aggregate" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.select("inventory_id" if "inventory_id" in rows.columns else "sale_id").distinct().count() == 2
+
+
 def test_daily_report_ranks_only_what_it_shows(spark, monkeypatch):
     ranked, rank = [], daily.rank_with_prefix
     monkeypatch.setattr(daily, "rank_with_prefix", lambda df, order: ranked.extend(df.columns) or rank(df, order))
