@@ -41,6 +41,7 @@ SORTED = {
     "batch_ingest": lambda t: t.readings(),
     "approx_top_sellers": lambda t: t.sales("product_id"),
     "units_sold_quantiles": lambda t: t.sales("product_id", "units_sold"),
+    "same_day_reading_sales": daily.same_day_reading_sales,
 }
 
 
