@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.plans import daily, quality
@@ -53,6 +54,21 @@ def test_copies_are_dropped_without_a_table_of_all_ids(spark, name):
     assert rows.select("inventory_id" if "inventory_id" in rows.columns else "sale_id").distinct().count() == 2
 
 
+SPREAD = {
+    "approx_top_sellers": lambda t: t.sales("product_id"),
+}
+
+
+@pytest.mark.parametrize("name", SPREAD)
+def test_partitions_are_not_merged(spark, name):
+    """Merged ones hold more rows, and take more memory, the larger the table is."""
+    products = [(i, f"Pen {i}", f"SKU{i}", "office", None, None, "pc", 3, DAY) for i in range(100)]
+    sales = [(i, i, 1, DAY.date(), 4, DAY, Decimal(2), Decimal(8)) for i in range(100)]
+    t = Tables(spark, "unused", {"products": spark.createDataFrame(products, schemas.TABLES["products"]),
+                                 "product_sales": spark.createDataFrame(sales, schemas.TABLES["product_sales"])})
+    assert SPREAD[name](t).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_daily_report_ranks_only_what_it_shows(spark, monkeypatch):
     ranked, rank = [], daily.rank_with_prefix
     monkeypatch.setattr(daily, "rank_with_prefix", lambda df, order: ranked.extend(df.columns) or rank(df, order))
