@@ -1,15 +1,16 @@
 """Approximate statistics for dashboards over long histories, and supply
 link components.
 
-HyperLogLog sketches and Greenwald-Khanna percentile summaries are
-mergeable partial aggregates: each map task builds a small summary of its
-rows and only the summaries are shuffled, however many readings or sales a
-product has.
+HyperLogLog sketches and counts per value are mergeable partial aggregates:
+each map task builds a small summary of its rows and only the summaries are
+shuffled, however many readings or sales a product has. Quantiles come from
+counts per value: percentile summaries save nothing where a task holds few
+sales of each product, and then cost far more than the sales themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import bipartite_components
@@ -19,8 +20,6 @@ from shelfwise.sources.tables import Tables
 # 2**14 HLL registers: relative standard error about 0.8%, so a 5% error is
 # beyond six standard errors; small counts stay in the sketch's exact list mode.
 HLL_LG_K = 14
-# Greenwald-Khanna accuracy: rank error at most 1/10000 of the group size.
-PERCENTILE_ACCURACY = 10_000
 
 
 def approx_warehouses_per_product(t: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -29,16 +28,23 @@ def approx_warehouses_per_product(t: Tables, lg_k: int = HLL_LG_K) -> DataFrame:
     return g.select("product_id", F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_warehouses"))
 
 
-def units_sold_quantiles(t: Tables, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Exact sale count and approximate median and 90th percentile of units
-    per sale, per known product."""
+def units_sold_quantiles(t: Tables) -> DataFrame:
+    """Sale count, median and 90th percentile of units per sale, per known
+    product. Each quantile is the smallest value that its share of sales reaches."""
     s = t.sales("product_id", "units_sold", where=F.col("units_sold").isNotNull())
-    g = s.groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sale_count"),
-        F.percentile_approx("units_sold", [0.5, 0.9], accuracy).alias("_q"))
-    g = g.join(t.products.select("product_id"), "product_id", "left_semi")
-    return g.select("product_id", "sale_count", F.col("_q")[0].cast("int").alias("p50"),
-                    F.col("_q")[1].cast("int").alias("p90"))
+    counts = s.groupBy("product_id", "units_sold").agg(F.count(F.lit(1)).alias("_n"))
+    # a given number of partitions: merged ones would hold more rows as sales grow
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = counts.join(t.products.select("product_id"), "product_id", "left_semi").repartition(partitions, "product_id")
+    product = Window.partitionBy("product_id")
+    ranked = counts.select("product_id", "units_sold", F.sum("_n").over(product.orderBy("units_sold")).alias("_rank"),
+                           F.sum("_n").over(product).alias("sale_count"))
+
+    def quantile(percent: int):
+        return F.min(F.when(F.col("_rank") * 100 >= F.col("sale_count") * percent, F.col("units_sold"))).cast("int")
+
+    return ranked.groupBy("product_id").agg(F.max("sale_count").alias("sale_count"), quantile(50).alias("p50"),
+                                            quantile(90).alias("p90"))
 
 
 def approx_top_sellers(t: Tables, share: float = 0.01) -> DataFrame:

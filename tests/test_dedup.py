@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
-from shelfwise.plans import daily, quality
+from shelfwise.plans import daily, quality, sketches
 from shelfwise.sources.tables import Tables
 
 DAY = dt.datetime(2024, 1, 1)
@@ -56,6 +56,7 @@ def test_copies_are_dropped_without_a_table_of_all_ids(spark, name):
 
 SPREAD = {
     "approx_top_sellers": lambda t: t.sales("product_id"),
+    "units_sold_quantiles": sketches.units_sold_quantiles,
 }
 
 
