@@ -14,13 +14,16 @@ readers never need more than the batches since then.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.plans import stock
 from shelfwise.plans.stock import CURRENT_STOCK_COLUMNS, PAIR
 from shelfwise.plans.store_load import added_rows, store_loads, stored_tables
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import checkpoint_dir, stored_once
 from shelfwise.sources.commits import commit, committed, new_batch, read_files
 from shelfwise.sources.tables import Tables
 
@@ -51,16 +54,23 @@ def _live(spark, mart: str, name: str) -> DataFrame | None:
     log = committed(spark, mart)
     if log is None:
         return None
-    start = log.agg(F.max(F.when(F.col("whole") == 1, F.col("number")))).first()[0]
-    batches = log.filter(F.col("number") >= start).select("batch", "number")
+    start, last = log.agg(F.max(F.when(F.col("whole") == 1, F.col("number"))), F.max("number")).first()
+    # naming the last batch, too, keeps Spark from taking this for a later read of the same folders
+    batches = log.filter(F.col("number").between(start, last)).select("batch", "number")
     return read_files(spark, f"{mart}/{name}").join(batches, "batch").drop("batch")
 
 
-def _newest_rows(rows: DataFrame) -> DataFrame:
+def _newest_rows(rows: DataFrame, columns: Sequence[str] = CURRENT_STOCK_COLUMNS) -> DataFrame:
     """The newest row of each key, unless a later batch removed it."""
     newest = rows.groupBy(*ROW_KEY).agg(F.max_by(F.struct("removed", *[
-        F.col(c).alias(f"_{c}") for c in CURRENT_STOCK_COLUMNS]), "number").alias("r")).filter("NOT r.removed")
-    return newest.select("read_warehouse_id", "stocked", *[F.col(f"r._{c}").alias(c) for c in CURRENT_STOCK_COLUMNS])
+        F.col(c).alias(f"_{c}") for c in columns]), "number").alias("r")).filter("NOT r.removed")
+    return newest.select("read_warehouse_id", "stocked", *[F.col(f"r._{c}").alias(c) for c in columns])
+
+
+def _rows_of(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The newest mart rows of ``pairs`` alone: the others are dropped before any is compared."""
+    return _newest_rows(rows.join(pairs, ["product_id", "read_warehouse_id"], "left_semi"),
+                        ("product_id", *columns)).drop("stocked")
 
 
 def refreshed_stock(spark, root: str) -> DataFrame:
@@ -113,7 +123,12 @@ def refresh_stock(base: Tables, root: str) -> None:
     added = {name: read_files(spark, f"{root}/{name}").join(new, "batch", "left_semi")
              for name in ("inventory", "product_sales", "products")}
     delta = pair_partials(added["inventory"], added["product_sales"]).checkpoint()
+    whole = (refreshes + 1) % WHOLE == 0
     stored = _live(spark, mart, "partials").drop("number")
+    if not whole:  # only pairs that the new loads touch can change
+        pairs = delta.select(*[F.col(c).alias(f"new_{c}") for c in PAIR])
+        stored = stored.join(pairs, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in PAIR]),
+                             "left_semi")
     both = merged(stored.withColumn("touched", F.lit(False)).unionByName(delta.withColumn("touched", F.lit(True))),
                   F.max("touched").alias("touched")).checkpoint()
     changed = both.filter("touched").drop("touched")
@@ -121,7 +136,6 @@ def refresh_stock(base: Tables, root: str) -> None:
         "product_id", F.lit(False).alias("stocked"), F.lit(True).alias("removed")).distinct()
     rows = _mart_rows(t, changed).unionByName(_never_stocked(added["products"], delta), allowMissingColumns=True)
     rows = rows.unionByName(no_longer, allowMissingColumns=True)
-    whole = (refreshes + 1) % WHOLE == 0
     if whole:
         everything = _live(spark, mart, "rows").unionByName(rows.withColumn("number", F.lit(refreshes + 1)))
         rows, delta = _newest_rows(everything).withColumn("removed", F.lit(False)), both.drop("touched")
@@ -141,8 +155,7 @@ def store_and_refresh(loads: DataFrame, base: Tables, root: str) -> DataFrame:
     before and its stock and sales after."""
     spark = base.spark
     refresh_stock(base, root)
-    before = refreshed_stock(spark, root).select(
-        "product_id", "read_warehouse_id", F.col("quantity").alias("quantity_before"))
+    rows_before = _live(spark, f"{root}/stock", "rows")
     store_loads(loads, base, root)
     refresh_stock(base, root)
     facts = [added_rows(base, root, name) for name in ("inventory", "product_sales")]
@@ -150,9 +163,12 @@ def store_and_refresh(loads: DataFrame, base: Tables, root: str) -> DataFrame:
         touched = spark.createDataFrame([], "product_id long, read_warehouse_id long")
     else:
         touched = facts[0].select(*PAIR).unionByName(facts[1].select(*PAIR)).dropna().distinct()
-        touched = touched.withColumnRenamed("warehouse_id", "read_warehouse_id")
+        touched = stored_once(touched.withColumnRenamed("warehouse_id", "read_warehouse_id"))
+    before = _rows_of(touched, rows_before, "quantity").withColumnRenamed("quantity", "quantity_before")
+    after = _rows_of(touched, _live(spark, f"{root}/stock", "rows"), "warehouse_name", "quantity", "total_units_sold",
+                     "total_revenue", "inventory_created_at")
     pair = ["product_id", "read_warehouse_id"]
     skus = stored_tables(base, root).products.select("product_id", "sku")
-    return touched.join(refreshed_stock(spark, root), pair).join(before, pair, "left").join(skus, "product_id").select(
+    return after.join(before, pair, "left").join(skus, "product_id").select(
         "sku", "warehouse_name", "quantity_before", "quantity", "total_units_sold", "total_revenue",
         "inventory_created_at")

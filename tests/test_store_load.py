@@ -112,6 +112,25 @@ def test_refreshed_mart_equals_a_full_build(spark, sf_small, scratch, monkeypatc
     assert commits.committed(spark, f"{scratch}/stock").count() == written == 3
 
 
+def test_report_compares_only_pairs_that_loads_touched(spark, sf_small, scratch, monkeypatch):
+    compared, newest = [], stock_refresh._newest_rows
+    monkeypatch.setattr(stock_refresh, "_newest_rows", lambda rows, *columns: compared.append(rows) or newest(rows, *columns))
+    base = Tables(spark, sf_small)
+    touched = stock_refresh.store_and_refresh(base.store_loads, base, scratch).count()
+    pairs = [rows.select("product_id", "read_warehouse_id").distinct().count() for rows in compared]
+    assert len(pairs) == 2 and 0 < max(pairs) <= touched
+
+
+def test_report_tells_stock_before_from_stock_after(spark, sf_small, scratch):
+    base = Tables(spark, sf_small)
+    report = [tuple(r) for r in stock_refresh.store_and_refresh(base.store_loads, base, scratch).select(
+        "sku", "warehouse_name", "quantity_before", "quantity").collect()]
+    marts = [{(r.sku, r.warehouse_name): r.quantity for r in stock.current_stock(t).join(
+        t.products.select("product_id", "sku"), "product_id").collect()} for t in (base, store_load.stored_tables(base, scratch))]
+    assert report == [(sku, name, *[mart.get((sku, name)) for mart in marts]) for sku, name, *_ in report]
+    assert any(before != after for *_, before, after in report)
+
+
 def test_commit_log_reads_one_folder(spark, scratch, monkeypatch):
     monkeypatch.setattr(commits, "EPOCH", 2)
     for number in range(1, 6):
