@@ -70,6 +70,21 @@ def test_partitions_are_not_merged(spark, name):
     assert SPREAD[name](t).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_busy_groups_are_paired_in_separate_tasks(spark):
+    """Pairs grow with the square of a group, so merged partitions make long tasks."""
+    readings = [(i, i % 20, 1, 7, DAY) for i in range(100)]
+    sales = [(i, i % 20, 1, DAY.date(), 4, DAY, Decimal(2), Decimal(8)) for i in range(100)]
+    t = Tables(spark, "unused", {"inventory": spark.createDataFrame(readings, schemas.TABLES["inventory"]),
+                                 "product_sales": spark.createDataFrame(sales, schemas.TABLES["product_sales"])})
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = daily.same_day_reading_sales(t).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(pairs) == 20 * 5 * 5 and len({p.task for p in pairs}) > 1
+
+
 def test_daily_report_ranks_only_what_it_shows(spark, monkeypatch):
     ranked, rank = [], daily.rank_with_prefix
     monkeypatch.setattr(daily, "rank_with_prefix", lambda df, order: ranked.extend(df.columns) or rank(df, order))
