@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Collection
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+WORD_LETTERS = BYTE_LETTERS | {10: 10}  # line breaks stay, as they part the words
 
 
 def units(text: str) -> list[str]:
@@ -50,6 +53,32 @@ def units(text: str) -> list[str]:
     return parts[1:] if parts[0] == "" and len(parts) > 1 else parts
 
 
+def _bytes_in(values) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(values)] = True
+    return table
+
+
+BREAKS, MARKS = _bytes_in(b" \n"), _bytes_in(PUNCTUATION.encode())
+LETTERS = _bytes_in(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+SOLID = ~_bytes_in([*range(9, 14), *range(28, 33)])
+#: Every white-space character beyond ASCII has one of these as its last byte but one.
+MAYBE_SPACE = _bytes_in([0xC2, 0x80, 0x81, 0x9A])
+
+
+def word_cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where to cut joined UTF-8 texts, which meet at `ends`: at word ends before
+    a space or line break, and between a letter and punctuation. No token spans
+    such a place. Where white space may come before the break, there is no cut."""
+    cut = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    cut[1:-1] = BREAKS[after] & SOLID[before]
+    cut[2:-1] &= ~(MAYBE_SPACE[data[:-2]] & (before[1:] >= 0x80))
+    cut[1:-1] |= MARKS[after] & LETTERS[before]
+    cut[ends] = True
+    return np.flatnonzero(cut)
+
+
 def chunk_ends(text: str, window: int = 16, bits: int = 8) -> list[int]:
     """Ends of content-defined chunks of about 2**bits characters: places
     where the hash of the `window` characters before them ends in zeros."""
@@ -84,45 +113,65 @@ class Encoder:
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of units that are one space and letters. Such a unit is never
         split before merging, so the model can merge its bytes directly."""
-        merge = self.tokenizer.model.tokenize
-        return [array("I", [t.id for t in merge(w.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
-                for w in words]
+        merge, id_of = self.tokenizer.model.tokenize, attrgetter("id")
+        letters = "\n".join(words).encode().decode("latin-1").translate(WORD_LETTERS).split("\n") if words else []
+        return [array("I", map(id_of, merge(w))).tobytes() for w in letters]
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, needed: set[str]) -> None:
+    def _learn(self, needed: Collection[str]) -> None:
         """Encode the units that are not known yet. Of those known, the ones
         not met since the memory last filled up are forgotten."""
         known, older = self.unit_ids, self.older
         if len(known) > UNITS:
             self.older, self.unit_ids = older, known = known, {"": b""}
         new = []
-        for unit in needed.difference(known):
-            ids = older.get(unit)
-            if ids is None:
-                new.append(unit)
-            else:
-                known[unit] = ids
-        # a token never spans a letter and the punctuation after it
-        parts = [(unit, core, unit[len(core):]) for unit in new
-                 if (core := unit.rstrip(PUNCTUATION)) != unit and core[-1:].isalpha()]
-        split = {unit for unit, _, _ in parts}
-        fresh = {p for _, core, end in parts for p in (core, end)}.difference(known)
-        fresh.update(unit for unit in new if unit not in split)
-        plain = [unit for unit in fresh if unit[:1] == " " and unit[1:].isalpha()]
+        for unit in needed:
+            if unit not in known:
+                ids = older.get(unit)
+                if ids is None:
+                    new.append(unit)
+                else:
+                    known[unit] = ids
+        self._add(new)
+
+    def _add(self, new: list[str]) -> None:
+        known, plain, other = self.unit_ids, [], []
+        for unit in new:
+            (plain if unit[:1] == " " and unit[1:].isalpha() else other).append(unit)
         known.update(zip(plain, self._words(plain)))
-        other = list(fresh.difference(plain))
+        # a token never spans a letter and the punctuation after it
+        parts = {unit: (core, unit[len(core):]) for unit in other
+                 if (core := unit.rstrip(PUNCTUATION)) != unit and core[-1:].isalpha()}
+        if parts:
+            self._add(list({p for pair in parts.values() for p in pair}.difference(known)))
+        other = [unit for unit in other if unit not in parts and unit not in known]
         known.update(zip(other, self._direct(other)))
-        known.update((unit, known[core] + known[end]) for unit, core, end in parts)
+        known.update((unit, known[core] + known[end]) for unit, (core, end) in parts.items())
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
-        """What `encode` returns, by units alone: less work where few texts share passages."""
-        parts = [[] if self.added and self.added.search(t) else units(t) for t in texts]
-        self._learn(set().union(*parts))
-        whole = iter(self._direct([t for t, p in zip(texts, parts) if not p]))
-        return [b"".join([self.unit_ids[u] for u in p]) if p else next(whole) for p in parts]
+        """What `encode` returns, by words alone: less work where few texts share
+        passages. Arrow finds the distinct words, and each is looked up once."""
+        special = [i for i, t in enumerate(texts) if self.added and self.added.search(t)]
+        raw = [t.encode() for t in texts]
+        for i in special:
+            raw[i] = b""
+        data, ends = b"".join(raw), np.cumsum([0] + [len(r) for r in raw])
+        cuts = word_cuts(np.frombuffer(data, np.uint8), ends)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        known = [self.unit_ids[w] for w in distinct]
+        held = pa.ListArray.from_arrays(np.cumsum([0] + [len(k) // 4 for k in known]).astype(np.int32),
+                                        np.frombuffer(b"".join(known), np.uint32)).take(words.indices)
+        ids, at = held.flatten().to_numpy(), held.offsets.to_numpy()[np.searchsorted(cuts, ends)]
+        out = [ids[first:last].tobytes() for first, last in zip(at[:-1].tolist(), at[1:].tolist())]
+        for i, whole in zip(special, self._direct([texts[i] for i in special])):
+            out[i] = whole
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

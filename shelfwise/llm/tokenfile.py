@@ -104,16 +104,18 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, block_by
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = first = 0
         for whole in batches:
-            for batch in slices(whole, "text", block_bytes):
-                rows = [r + end for r in encoder.get().encode_plain([t or "" for t in batch.column("text").to_pylist()])]
-                ids = np.frombuffer(b"".join(rows), np.uint32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([batch.column("part")[0].as_py()], pa.int32()), pa.array([block], pa.int64()),
-                    pa.array([first], pa.int64()),
-                    pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    pa.array([[len(r) // 4 for r in rows]], pa.list_(pa.int64())), pa.array([pack(ids)], pa.binary()),
-                ], ["part", "block", "first", "doc_ids", "lengths", "words"])
-                block, first = block + 1, first + len(ids)
+            for several in slices(whole, "text", 4 * block_bytes):  # words common to them are looked up once
+                encoded = iter(encoder.get().encode_plain([t or "" for t in several.column("text").to_pylist()]))
+                for batch in slices(several, "text", block_bytes):
+                    rows = [next(encoded) + end for _ in range(batch.num_rows)]
+                    ids = np.frombuffer(b"".join(rows), np.uint32)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([batch.column("part")[0].as_py()], pa.int32()), pa.array([block], pa.int64()),
+                        pa.array([first], pa.int64()),
+                        pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                        pa.array([[len(r) // 4 for r in rows]], pa.list_(pa.int64())), pa.array([pack(ids)], pa.binary()),
+                    ], ["part", "block", "first", "doc_ids", "lengths", "words"])
+                    block, first = block + 1, first + len(ids)
 
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id()))

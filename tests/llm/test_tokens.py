@@ -42,6 +42,17 @@ def test_joined_chunks_equal_whole_texts(texts):
     assert encoder.encode(texts) == expected and encoder.encode_plain(texts) == expected
 
 
+def test_words_are_kept_apart_from_punctuation():
+    """So a word met with a comma and with a full stop is merged and remembered once."""
+    encoder = bpe.Encoder(bpe.read_spec(FILE))
+    # made up for the test: white space of several kinds before spaces and line breaks
+    texts = [f"né{space} pen,{space}\npen. {space}x" for space in "\t\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000—é."]
+    assert encoder.encode_plain(texts) == encoder._direct(texts)
+    encoder.unit_ids = {"": b""}
+    encoder.encode_plain(["a pen, a pen. a pen;"])
+    assert set(encoder.unit_ids) == {"", "a", " a", " pen", ",", ".", ";"}
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 70000) | st.just(1), max_size=300))
 def test_packed_integers_come_back(values):
     values = np.array(values, np.uint64)
