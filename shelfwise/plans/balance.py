stock_age: deal out readings and sales by pair and day once

Symptom: stock_age wrote 731 MB of shuffle data for 0.08 GB of tables.
Evidence: Four shuffles carried nearly all rows: by sale id, by pair and instant (8.7 million rows), by pair and day (8.7 million again) and by pair. Summing by instant before the second dropped 1 % of its rows.
Fix: Rows now go to their pair and day at once, which also serves the sums by instant. What goes on to the pair no longer carries the times of its readings. stock_reconciliation shares this code.
Effect: at 1 GB of input CPU 1454 -> 1285 s, shuffle 7.88 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 470 -> 638 MB; at 6 GB of input CPU 6434 -> 5502 s, shuffle 47.84 -> 31.20 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1185 -> 1102 s, shuffle 7.26 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 570 -> 638 MB.

@@ -21,15 +21,16 @@ from shelfwise.sources.tables import Tables
 
 
 def _supplied_days(t: Tables, sold: Column) -> DataFrame:
-    """Per pair and day with a reading or sale: its ``readings``, the ``first``
-    and ``last`` of them (with ``supplied``, the stock plus everything sold so
-    far), and the units ``received`` and ``missing`` between readings of the
-    day and ``overnight``, since the last reading of an earlier day.
+    """Per pair and day with a reading or sale: its ``readings``, the quantity of
+    the first and last of them and what they had ``supplied`` (the stock plus
+    everything sold so far), and the units ``received`` and ``missing`` between
+    readings of the day and ``overnight``, since the last reading of an earlier day.
 
     Between two readings a rise of ``supplied`` was received, a fall is
     missing. Readings without a quantity are left out; of readings at the same
     instant the largest id counts. The sums run within each day first, then
-    over one row per pair and day.
+    over one row per pair and day. Readings and sales are dealt out by pair and
+    day once, which serves every step within a day.
     """
     paired = F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
     # copies of a reading cannot change which one is chosen at an instant
@@ -38,7 +39,8 @@ def _supplied_days(t: Tables, sold: Column) -> DataFrame:
     sales = t.sales("product_id", "warehouse_id", "units_sold", "created_at", where=paired).select(
         *PAIR, "created_at", F.lit(None).alias("reading"), sold.alias("units"))
     day = [*PAIR, "day"]
-    moments = (readings.unionByName(sales).withColumn("day", utc_date("created_at")).groupBy(*day, "created_at")
+    moments = (readings.unionByName(sales).withColumn("day", utc_date("created_at")).repartition(*day)
+               .groupBy(*day, "created_at")
                .agg(F.max("reading")["quantity"].alias("quantity"), F.sum("units").alias("units")))
     in_day = Window.partitionBy(*day).orderBy("created_at")
     supplied = F.when(F.col("quantity").isNotNull(), F.col("quantity") + F.sum("units").over(in_day))
@@ -50,31 +52,32 @@ def _supplied_days(t: Tables, sold: Column) -> DataFrame:
         F.count("quantity").alias("readings"), F.sum("units").alias("units"), F.min(at).alias("first"),
         F.max(at).alias("last"), F.sum(F.greatest("change", F.lit(0))).alias("received"),
         F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("missing"))
+    days = days.select(*day, "readings", "units", "received", "missing", *[
+        F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("quantity", "supplied")])
     before = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("sold_before", F.coalesce(F.sum("units").over(before), F.lit(0)))
-    for end in ("first", "last"):
-        days = days.withColumn(end, F.when(F.col(end).isNotNull(), F.col(end).withField(
-            "supplied", F.col(end)["supplied"] + F.col("sold_before"))))
-    overnight = F.col("first.supplied") - F.last("last", ignorenulls=True).over(before)["supplied"]
+    sold_before = F.coalesce(F.sum("units").over(before), F.lit(0))
+    days = days.withColumns({c: F.col(c) + sold_before for c in ("first_supplied", "last_supplied")})
+    overnight = F.col("first_supplied") - F.last("last_supplied", ignorenulls=True).over(before)
     return days.withColumn("overnight", overnight)
 
 
 def stock_reconciliation(t: Tables) -> DataFrame:
     """Per pair with two readings or more: units received, and units missing
     that sales do not explain."""
-    days = _supplied_days(t, F.coalesce("units_sold", F.lit(0)))
+    days = _supplied_days(t, F.coalesce("units_sold", F.lit(0))).filter("readings > 0")
 
     def total(within: str, sign: int):
         return F.sum(F.coalesce(within, F.lit(0)) + F.greatest(F.lit(sign) * F.coalesce("overnight", F.lit(0)), F.lit(0)))
 
+    first, last = [pick(F.struct("day", f"{end}_quantity", f"{end}_supplied")) for end, pick in (("first", F.min), ("last", F.max))]
     pairs = days.groupBy(*PAIR).agg(
-        F.sum("readings").alias("readings"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("readings").alias("readings"), first.alias("first"), last.alias("last"),
         total("received", 1).alias("received"), total("missing", -1).alias("missing")).filter("readings > 1")
-    sold = [F.col(f"{end}.supplied") - F.col(f"{end}.quantity") for end in ("last", "first")]
+    sold = [F.col(f"{end}.{end}_supplied") - F.col(f"{end}.{end}_quantity") for end in ("last", "first")]
     return pairs.select(
-        *PAIR, (F.col("readings") - 1).alias("intervals"), F.col("first.quantity").alias("first_quantity"),
-        F.col("last.quantity").alias("last_quantity"), (sold[0] - sold[1]).alias("units_sold"),
-        F.col("received").alias("units_received"), F.col("missing").alias("units_missing"))
+        *PAIR, (F.col("readings") - 1).alias("intervals"), "first.first_quantity", "last.last_quantity",
+        (sold[0] - sold[1]).alias("units_sold"), F.col("received").alias("units_received"),
+        F.col("missing").alias("units_missing"))
 
 
 def stock_age(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -87,8 +90,8 @@ def stock_age(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     used up. Units of a day share an age, so one row per pair and day suffices.
     """
     days = _supplied_days(t, F.greatest(F.coalesce("units_sold", F.lit(0)), F.lit(0))).filter("readings > 0")
-    arrived = F.coalesce("received", F.lit(0)) + F.greatest(F.coalesce("overnight", F.col("first.quantity")), F.lit(0))
-    days = days.select(*PAIR, "day", F.col("last.quantity").cast("long").alias("quantity"), arrived.alias("arrived"))
+    arrived = F.coalesce("received", F.lit(0)) + F.greatest(F.coalesce("overnight", "first_quantity"), F.lit(0))
+    days = days.select(*PAIR, "day", F.col("last_quantity").cast("long").alias("quantity"), arrived.alias("arrived"))
     back = Window.partitionBy(*PAIR).orderBy(F.desc("day"))
     days = days.withColumn("on_hand", F.first("quantity").over(back)).withColumn(
         "later", F.sum("arrived").over(back) - F.col("arrived"))

@@ -51,6 +51,20 @@ def test_reconciliation_over_days_without_readings(spark):
     assert [tuple(r) for r in balance.stock_reconciliation(t).collect()] == [(1, 1, 2, 100, 60, 35, 5, 10)]
 
 
+def test_age_of_stock_deals_out_each_day_once(spark):
+    # 30 arrive on day 1; 12 are sold and 22 arrive by day 3; of the 40 left, the oldest 18 are of day 1
+    readings = _readings((1, 1, 1, 30, _at(1)), (2, 1, 1, 99, _at(3)), (3, 1, 1, 40, _at(3)), (4, 1, 1, None, _at(4)),
+                         (5, 1, None, 7, _at(1)), (6, None, 1, 7, _at(1)), (7, 2, 1, 0, _at(1)), (8, 3, 1, 5, _at(2)))
+    sales = [{"sale_id": i, "product_id": p, "warehouse_id": 1, "units_sold": u, "created_at": at}
+             for i, p, u, at in [(1, 1, 12, _at(2)), (2, 1, -4, _at(2)), (3, 1, None, _at(3)), (4, 1, 8, _at(6)), (5, 4, 1, _at(1))]]
+    t = _tables(spark, inventory=readings + readings[:3], product_sales=sales + sales[:2])
+    age = balance.stock_age(t, dt.date(2024, 2, 1))
+    assert sorted(map(tuple, age.collect())) == [(1, 1, "0–30 Days", 22), (1, 1, "31–60 Days", 18), (3, 1, "0–30 Days", 5)]
+    # one shuffle to count each sale once, one by pair and day, one by pair
+    for job in (balance.stock_age, balance.stock_reconciliation):
+        assert job(t)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_transfers_follow_the_line_of_units(spark):
     # warehouse 1 lacks 61, 2 lacks 1; 3 and 4 spare 40 each, 5 neither lacks nor spares
     readings = _readings((1, 1, 1, -10, _at(1)), (2, 1, 2, 50, _at(1)), (3, 1, 3, 91, _at(1)), (4, 1, 4, 91, _at(1)),
