@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import stock
 from shelfwise.plans.stock import CURRENT_STOCK_COLUMNS, PAIR
-from shelfwise.plans.store_load import added_rows, store_loads, stored_tables
+from shelfwise.plans.store_load import added_rows, store_loads, stored_tables, watch_ids
 from shelfwise.session import checkpoint_dir, stored_once
 from shelfwise.sources.commits import commit, committed, new_batch, read_files
 from shelfwise.sources.tables import Tables
@@ -101,23 +101,26 @@ def _never_stocked(products: DataFrame, partials: DataFrame) -> DataFrame:
         F.lit(False).alias("stocked"), F.lit(False).alias("removed"))
 
 
-def refresh_stock(base: Tables, root: str) -> None:
+def refresh_stock(base: Tables, root: str) -> dict[str, dict[str, int | None]]:
     """Bring the published mart up to date with the loads stored under
     ``root``. The first call builds it from ``base``, the tables before any
-    load. With no new loads nothing is written."""
-    spark, mart = base.spark, f"{root}/stock"
+    load, and returns the highest ids in the fact tables, which were read for it.
+    With no new loads nothing is written."""
+    spark, mart, ids = base.spark, f"{root}/stock", {}
     checkpoint_dir(spark)
     loads, log = committed(spark, root), committed(spark, mart)
     if log is None:
-        partials = pair_partials(base.inventory, base.sales("product_id", "warehouse_id", "units_sold", "total_revenue"))
-        partials = partials.checkpoint()
+        readings, reading_ids = watch_ids(base.inventory, "inventory")
+        sales, sale_ids = watch_ids(base.sales("product_id", "warehouse_id", "units_sold", "total_revenue"), "product_sales")
+        partials = pair_partials(readings, sales).checkpoint()
+        ids = {"inventory": reading_ids.get, "product_sales": sale_ids.get}
         rows = _mart_rows(base, partials).unionByName(_never_stocked(base.products, partials), allowMissingColumns=True)
         _publish(spark, mart, partials, rows, loads=0, whole=1)
         log = committed(spark, mart)
     seen, refreshes = log.agg(F.max("loads"), F.max("number")).first()
     last = loads.agg(F.max("number")).first()[0] if loads is not None else 0
     if last == seen:
-        return
+        return ids
     t = stored_tables(base, root)
     new = loads.filter(F.col("number") > seen).select("batch")
     added = {name: read_files(spark, f"{root}/{name}").join(new, "batch", "left_semi")
@@ -140,6 +143,7 @@ def refresh_stock(base: Tables, root: str) -> None:
         everything = _live(spark, mart, "rows").unionByName(rows.withColumn("number", F.lit(refreshes + 1)))
         rows, delta = _newest_rows(everything).withColumn("removed", F.lit(False)), both.drop("touched")
     _publish(spark, mart, delta, rows, loads=last, whole=int(whole))
+    return ids
 
 
 def _publish(spark, mart: str, partials: DataFrame, rows: DataFrame, **values: int) -> None:
@@ -154,9 +158,9 @@ def store_and_refresh(loads: DataFrame, base: Tables, root: str) -> DataFrame:
     each known pair that stored readings or sales touched, with its quantity
     before and its stock and sales after."""
     spark = base.spark
-    refresh_stock(base, root)
+    ids = refresh_stock(base, root)
     rows_before = _live(spark, f"{root}/stock", "rows")
-    store_loads(loads, base, root)
+    store_loads(loads, base, root, ids)
     refresh_stock(base, root)
     facts = [added_rows(base, root, name) for name in ("inventory", "product_sales")]
     if facts[0] is None:

@@ -131,6 +131,23 @@ def test_report_tells_stock_before_from_stock_after(spark, sf_small, scratch):
     assert any(before != after for *_, before, after in report)
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir", "few rows"])
+def test_facts_read_for_the_mart_are_not_read_again_for_their_ids(spark, request, scratch, which):
+    """New ids follow the highest ones in use, strays included."""
+    if which == "few rows":  # made up: a stray product, a reading without a warehouse, no sales
+        rows = {name: [] for name in (*NAMES, "inventory", "product_sales")} | {
+            "inventory": [(3, 99, None, 5, dt.datetime(2024, 1, 1)), (4, 1, 2, None, dt.datetime(2024, 1, 1))]}
+        base = Tables(spark, scratch, {name: spark.createDataFrame(r, schemas.TABLES[name]) for name, r in rows.items()})
+    else:
+        base = Tables(spark, request.getfixturevalue(which))
+    known = stock_refresh.refresh_stock(base, scratch)
+    unreadable = {name: base.table(name).withColumns({c: F.raise_error(F.lit("read again")).cast("long") for c in (
+        "product_id", "warehouse_id", schemas.FACT_IDS[name])}) for name in schemas.FACT_IDS}
+    found = store_load._highest_ids(base.with_tables(**unreadable), scratch, known)
+    assert found == store_load._highest_ids(base, scratch)
+    assert which != "few rows" or (found["product_id"], found["inventory_id"], found["sale_id"]) == (99, 4, 0)
+
+
 def test_commit_log_reads_one_folder(spark, scratch, monkeypatch):
     monkeypatch.setattr(commits, "EPOCH", 2)
     for number in range(1, 6):
