@@ -1,8 +1,10 @@
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise import schemas
 from shelfwise.plans import aging, daily
 from shelfwise.sources.tables import Tables
 from tests.oracle import assert_matches_sql, rows_of_spark
@@ -34,6 +36,19 @@ def test_aging_from_history_equals_the_full_scan(spark, request, which):
                 == rows_of_spark(aging.inventory_aging(t, as_of)))
 
 
+def test_prices_of_a_day_are_summed_once(spark):
+    """Mean and sum share one total. Rows made up for the test: without a price, without any, stored twice."""
+    day, cents = dt.datetime(2024, 1, 1), [Decimal("0.01"), Decimal("0.01"), Decimal("0.03"), None]
+    sales = [(i, 1, 1, day.date(), 2, day, price, None) for i, price in enumerate(cents)] + [(9, 2, 1, None, None, day, None, None)]
+    readings = [(i, product, 1, 5, day) for i, product in enumerate((1, 2, 3, None))]
+    frames = {"inventory": readings, "product_sales": sales + sales[:2], "warehouse": [], "products": []}
+    t = Tables(spark, "unused", {name: spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in frames.items()})
+    mart = daily.daily_inventory_sales(t)
+    assert "avg(" not in mart._jdf.queryExecution().executedPlan().toString()
+    got = {r.product_id: (r.total_sales_qty, r.inventory_value, r.avg_unit_price) for r in mart.collect()}
+    assert got == {1: (8, Decimal("0.25"), Decimal("0.016667")), 2: (None, None, None), 3: (None,) * 3, None: (None,) * 3}
+
+
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition")
 
 
